@@ -1,0 +1,43 @@
+"""Top-k per group with ties kept, without one window over a whole group.
+
+``rank = 1 + number of rows in the group with a greater value``; rows with
+rank <= k are kept, so everyone tied at the cut stays.
+
+A group (a season) may be very large. The rows are first spread over
+``salt`` sub-groups by a hash of a tie-free key and ranked there; a row whose
+group rank is <= k has fewer than k better rows overall, so it also has rank
+<= k in its sub-group. Every row better than a survivor is itself a survivor,
+so ranking the survivors again gives each one its exact group rank. The
+second window only sees at most ``salt * k`` rows per group plus ties.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_k_with_ties(
+    df: DataFrame,
+    group_by: Sequence[str],
+    value: str,
+    k: int,
+    spread_by: Sequence[str],
+    rank_col: str = "rank",
+    salt: int = 32,
+) -> DataFrame:
+    """Rows whose rank of ``value`` (descending) within ``group_by`` is <= k.
+
+    ``spread_by`` names columns that tell rows of a group apart (the salt is
+    their hash). Null values rank after all others and are never kept.
+    """
+    scored = df.filter(F.col(value).isNotNull())
+    salted = scored.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salt)))
+    local = Window.partitionBy(*group_by, "_salt").orderBy(F.col(value).desc())
+    survivors = (salted.withColumn("_local", F.rank().over(local))
+                 .filter(F.col("_local") <= k).drop("_local", "_salt"))
+    exact = Window.partitionBy(*group_by).orderBy(F.col(value).desc())
+    return (survivors.withColumn(rank_col, F.rank().over(exact))
+            .filter(F.col(rank_col) <= k))
