@@ -328,6 +328,228 @@ SELECT Club, fullname, longest, streak_start FROM (
   FROM g) WHERE rn = 1"""
 
 
+
+# ------------------------------------------------------ current state, history
+
+CURRENT_MATCH_ROWS = _with(CURRENT_MATCHES_CTE) + "SELECT * FROM cm"
+CURRENT_PLAYER_ROWS = _with(CURRENT_PLAYERS_CTE) + "SELECT * FROM cp"
+CURRENT_KEEPER_ROWS = _with(CURRENT_KEEPERS_CTE) + "SELECT * FROM ck"
+CURRENT_ROWS_AS_OF = _with(CURRENT_MATCHES_CTE.replace(
+    "FROM match_feed)", "FROM match_feed WHERE Loaded <= TIMESTAMPTZ '2020-01-01 00:00:00+00')")
+) + "SELECT * FROM cm"
+
+MATCH_ROW_HISTORY = f"""
+WITH v AS (SELECT DISTINCT * FROM (SELECT *, {_ISO_DATE} AS MatchDate FROM match_feed)
+           WHERE MatchDate IS NOT NULL),
+s AS (SELECT Club, MatchDate, Loaded,
+             row_number() OVER (PARTITION BY Club, MatchDate ORDER BY Loaded)::INT AS version,
+             lead(Loaded) OVER (PARTITION BY Club, MatchDate ORDER BY Loaded) AS valid_to
+      FROM (SELECT DISTINCT Club, MatchDate, Loaded FROM v))
+SELECT v.*, s.version, s.valid_to, s.valid_to IS NULL AS is_current
+FROM v JOIN s USING (Club, MatchDate, Loaded)"""
+
+ROW_IDS = _with(CURRENT_MATCHES_CTE) + """
+SELECT Club, MatchDate, (row_number() OVER (ORDER BY MatchDate, Club) - 1)::BIGINT AS row_id FROM cm"""
+
+FIRST_ROWS = _with(CURRENT_MATCHES_CTE) + """
+SELECT row_number() OVER (ORDER BY MatchDate, Club)::INT AS position, Club, MatchDate, Opponent,
+       TeamScore, OpponentScore
+FROM (SELECT * FROM cm ORDER BY MatchDate, Club LIMIT 20)"""
+
+# ------------------------------------------------------------------ quality
+
+_KEEPER_COLUMNS = ["Club", "LastName", "FirstName", "Date", "Start", "Pos", "Min", "SoTA", "GA",
+                   "Saves", "PSxG", "PKatt", "PKA", "PKm", "PassAtt", "Throws", "AvgLen", "GKAtt",
+                   "GKAvgLen", "C", "Loaded"]
+_MATCH_COLUMNS = ["Club", "Season", "Tour", "Date", "Time", "Opponent", "HoAw", "TeamScore",
+                  "OpponentScore", "Stadium", "Attendance", "Coach", "Referee", "Loaded"]
+_PLAYER_COLUMNS = (["Club", "LastName", "FirstName", "Date", "Start", "Pos", "Min"]
+                   + [m.strip() for m in _PLAYER_MEASURES.split(",")] + ["Line", "C", "Loaded"])
+_FEED_COLUMNS = {"match_feed": _MATCH_COLUMNS, "player_apps": _PLAYER_COLUMNS,
+                 "keeper_apps": _KEEPER_COLUMNS}
+_FEED_DATE = {"match_feed": _ISO_DATE, "player_apps": _MDY_DATE, "keeper_apps": _MDY_DATE}
+
+DEDUPLICATE_ROWS = "SELECT DISTINCT * FROM keeper_apps"
+ROWS_WITH_NULLS = ("SELECT * FROM keeper_apps WHERE "
+                   + " OR ".join(f"{c} IS NULL" for c in _KEEPER_COLUMNS))
+
+_NO_NAME = ("((LastName IS NULL OR trim(LastName) = '') AND "
+            "(FirstName IS NULL OR trim(FirstName) = ''))")
+_BAD_MIN = "(Min IS NULL OR Min < 0 OR Min > 130)"
+
+
+def _any_true(conds: list[str]) -> str:
+    return "(" + " OR ".join(f"coalesce({c}, false)" for c in conds) + ")"
+
+
+QUARANTINE_MATCH_FEED = f"""
+SELECT *, CASE
+  WHEN ({_ISO_DATE}) IS NULL THEN 'bad_date'
+  WHEN lower(trim(HoAw)) IS NULL OR lower(trim(HoAw)) NOT IN ('home', 'away') THEN 'bad_venue'
+  WHEN (TeamScore IS NULL) <> (OpponentScore IS NULL) THEN 'half_score'
+  WHEN {_any_true(["TeamScore < 0", "OpponentScore < 0", "Attendance < 0"])} THEN 'negative'
+END AS reason FROM match_feed"""
+
+QUARANTINE_PLAYER_FEED = f"""
+SELECT *, CASE
+  WHEN ({_MDY_DATE}) IS NULL THEN 'bad_date'
+  WHEN {_NO_NAME} THEN 'no_name'
+  WHEN {_BAD_MIN} THEN 'bad_minutes'
+  WHEN {_any_true([f"{c} < 0" for c in ["G", "A", "PK", "PKA", "S", "SoT", "YK", "RK"]]
+                  + ["SoT > S", "PK > PKA", "PK > G"])} THEN 'bad_counts'
+END AS reason FROM player_apps"""
+
+QUARANTINE_KEEPER_FEED = f"""
+SELECT *, CASE
+  WHEN ({_MDY_DATE}) IS NULL THEN 'bad_date'
+  WHEN {_NO_NAME} THEN 'no_name'
+  WHEN {_BAD_MIN} THEN 'bad_minutes'
+  WHEN {_any_true([f"{c} < 0" for c in ["SoTA", "GA", "Saves", "PKatt", "PKA", "PKm"]]
+                  + ["PKA > PKatt", "PKm > PKatt"])} THEN 'bad_counts'
+END AS reason FROM keeper_apps"""
+
+FEED_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, '{c}' AS column_name, count(*) AS rows, count({c}) AS non_null, "
+    f"count(DISTINCT {c}) AS distinct_values FROM {feed}"
+    for feed, cols in _FEED_COLUMNS.items() for c in cols)
+
+DATE_BOUNDS = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, min(d) AS first_date, max(d) AS last_date, count(d) AS valid_rows, "
+    f"count(*) FILTER (WHERE d IS NULL) AS invalid_rows "
+    f"FROM (SELECT {_FEED_DATE[feed]} AS d FROM {feed})"
+    for feed in _FEED_COLUMNS)
+
+CHECK_UNIQUE_KEY = _with(CURRENT_MATCHES_CTE) + f"""
+, raw AS (SELECT Club, {_ISO_DATE} AS MatchDate FROM match_feed)
+SELECT input_name, rows, null_keys, distinct_keys, null_keys = 0 AND distinct_keys = rows AS passed
+FROM (
+  SELECT 'raw' AS input_name, (SELECT count(*) FROM raw) AS rows,
+         (SELECT count(*) FROM raw WHERE MatchDate IS NULL OR Club IS NULL) AS null_keys,
+         (SELECT count(*) FROM (SELECT DISTINCT Club, MatchDate FROM raw
+                                WHERE MatchDate IS NOT NULL AND Club IS NOT NULL)) AS distinct_keys
+  UNION ALL
+  SELECT 'current', (SELECT count(*) FROM cm), 0,
+         (SELECT count(*) FROM (SELECT DISTINCT Club, MatchDate FROM cm)))"""
+
+CHECK_KEY_COVERAGE = f"""
+WITH m AS (SELECT DISTINCT Club, d FROM (SELECT Club, {_ISO_DATE} AS d FROM match_feed) WHERE d IS NOT NULL),
+""" + ",\n".join(
+    f"""{f}_k AS (SELECT DISTINCT Club, d FROM (SELECT Club, {_MDY_DATE} AS d FROM {f}) WHERE d IS NOT NULL)"""
+    for f in ("player_apps", "keeper_apps")) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS feed, (SELECT count(*) FROM m) AS match_keys,
+       (SELECT count(*) FROM {f}_k) AS feed_keys,
+       (SELECT count(*) FROM m JOIN {f}_k USING (Club, d)) AS both,
+       (SELECT count(*) FROM m ANTI JOIN {f}_k USING (Club, d)) AS match_only,
+       (SELECT count(*) FROM {f}_k ANTI JOIN m USING (Club, d)) AS feed_only"""
+    for f in ("player_apps", "keeper_apps"))
+
+LATE_DELIVERIES = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS feed, Club, MatchDate, first_loaded,
+       (timezone('UTC', first_loaded)::DATE - MatchDate)::INT AS days_late
+FROM (SELECT Club, MatchDate, min(Loaded) AS first_loaded
+      FROM (SELECT Club, Loaded, {_FEED_DATE[feed]} AS MatchDate FROM {feed})
+      WHERE MatchDate IS NOT NULL GROUP BY 1, 2)
+WHERE timezone('UTC', first_loaded)::DATE - MatchDate > 7"""
+    for feed in _FEED_COLUMNS)
+
+REDELIVERY_AUDIT = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (
+  WITH d AS (SELECT *, {_FEED_DATE[feed]} AS MatchDate FROM {feed}),
+  a AS (SELECT Club, count(*) AS rows, count(*) FILTER (WHERE MatchDate IS NULL) AS bad_date_rows
+        FROM d GROUP BY Club),
+  b AS (SELECT Club, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {feed}) GROUP BY Club),
+  c AS (SELECT Club, count(*) AS club_matches, count(*) FILTER (WHERE loads >= 2) AS resent_matches
+        FROM (SELECT Club, MatchDate, count(DISTINCT Loaded) AS loads FROM d
+              WHERE MatchDate IS NOT NULL GROUP BY 1, 2) GROUP BY Club)
+  SELECT '{feed}' AS feed, a.Club, a.rows, b.distinct_rows, coalesce(c.club_matches, 0) AS club_matches,
+         coalesce(c.resent_matches, 0) AS resent_matches, a.bad_date_rows
+  FROM a LEFT JOIN b USING (Club) LEFT JOIN c USING (Club))"""
+    for feed in _FEED_COLUMNS)
+
+VIEWPOINT_RECONCILIATION = _with(CURRENT_MATCHES_CTE) + """
+SELECT a.Club, a.Opponent, a.MatchDate,
+  (a.TeamScore IS NOT DISTINCT FROM b.OpponentScore
+   AND a.OpponentScore IS NOT DISTINCT FROM b.TeamScore) AS scores_agree,
+  coalesce((a.HoAw = 'home' AND b.HoAw = 'away') OR (a.HoAw = 'away' AND b.HoAw = 'home'), false)
+    AS venues_agree,
+  a.Attendance IS NOT DISTINCT FROM b.Attendance AS attendance_agree
+FROM cm a JOIN cm b
+  ON a.Club = b.Opponent AND a.Opponent = b.Club AND a.MatchDate = b.MatchDate AND a.Club < b.Club"""
+
+GOALS_RECONCILIATION = _with(CURRENT_MATCHES_CTE, CURRENT_PLAYERS_CTE) + """
+, g AS (SELECT Club, MatchDate, count(*) AS n, sum(G) AS goals FROM cp GROUP BY 1, 2)
+SELECT cm.Club, cm.MatchDate, cm.TeamScore, coalesce(g.n, 0) AS player_rows,
+       g.goals::BIGINT AS player_goals, (cm.TeamScore - g.goals)::BIGINT AS gap
+FROM cm LEFT JOIN g USING (Club, MatchDate)"""
+
+KEEPER_PLAYER_CONSISTENCY = _with(CURRENT_KEEPERS_CTE, CURRENT_PLAYERS_CTE) + f"""
+, k AS (SELECT Club, MatchDate, {_NAME} AS fullname, sum(Min)::BIGINT AS m FROM ck GROUP BY 1, 2, 3)
+, p AS (SELECT Club, MatchDate, {_NAME} AS fullname, sum(Min)::BIGINT AS m FROM cp
+        WHERE Line = 'GK' GROUP BY 1, 2, 3)
+SELECT coalesce(k.Club, p.Club) AS Club, coalesce(k.MatchDate, p.MatchDate) AS MatchDate,
+       coalesce(k.fullname, p.fullname) AS fullname, k.m AS keeper_minutes, p.m AS player_minutes,
+       CASE WHEN p.Club IS NULL THEN 'keeper_only' WHEN k.Club IS NULL THEN 'player_only'
+            WHEN k.m IS NOT DISTINCT FROM p.m THEN 'equal' ELSE 'differ' END AS status
+FROM k FULL OUTER JOIN p ON k.Club = p.Club AND k.MatchDate = p.MatchDate AND k.fullname = p.fullname"""
+
+CAPTAINCY_CHECK = _with(CURRENT_PLAYERS_CTE) + """
+SELECT Club, MatchDate, coalesce(sum(C), 0)::BIGINT AS captains, count(*) AS rows
+FROM cp GROUP BY 1, 2 HAVING coalesce(sum(C), 0) <> 1"""
+
+NAMESAKE_COLLISIONS = _with(CURRENT_PLAYERS_CTE) + f"""
+SELECT Club, MatchDate, {_NAME} AS fullname, count(*) AS rows, sum(Min)::BIGINT AS minutes
+FROM cp GROUP BY 1, 2, 3 HAVING count(*) >= 2"""
+
+JOIN_MIXED_DATES = f"""
+SELECT m.Club, m.MatchDate, m.Opponent, k.LastName, k.FirstName, k.Min, k.GA
+FROM (SELECT Club, Opponent, {_ISO_DATE} AS MatchDate FROM match_feed) m
+LEFT JOIN (SELECT *, {_MDY_DATE} AS MatchDate FROM keeper_apps) k
+  ON k.Club = m.Club AND k.MatchDate = m.MatchDate"""
+
+SQL_OVER_VIEWS = _KEEPER_STAR + """
+SELECT dg.GkID, dg.fullname, count(fg.GkID) AS appearances, sum(fg.Min)::BIGINT AS minutes,
+       sum(fg.GA)::BIGINT AS goals_against
+FROM dg LEFT JOIN fg ON fg.GkID = dg.GkID GROUP BY dg.GkID, dg.fullname"""
+
+# ---------------------------------------------------------------------- names
+
+# Python's \s white space, spelled out for RE2, plus the no-break space.
+_WHITE = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def _fold(expr: str) -> str:
+    return f"trim(regexp_replace(lower(nfc_normalize({expr})), '{_WHITE}', ' ', 'g'))"
+
+
+FULL_NAME = "SELECT DISTINCT LastName, FirstName, concat_ws(' ', FirstName, LastName) AS fullname FROM player_apps"
+FULL_NAME_STRICT = ("SELECT DISTINCT LastName, FirstName, FirstName || ' ' || LastName AS fullname_strict "
+                    "FROM player_apps")
+
+NAME_VARIANT_GROUPS = f"""
+SELECT name_key, count(*) AS variants, sum(rows)::BIGINT AS rows FROM (
+  SELECT fullname, {_fold('fullname')} AS name_key, count(*) AS rows
+  FROM (SELECT {_NAME} AS fullname FROM player_apps) GROUP BY fullname)
+GROUP BY name_key HAVING count(*) >= 2"""
+
+OPPONENT_NAME_MISMATCHES = f"""
+WITH clubs AS (SELECT DISTINCT Club FROM match_feed),
+folded AS (SELECT {_fold('Club')} AS k, count(*) AS n, min(Club) AS candidate FROM clubs GROUP BY 1),
+opp AS (SELECT Opponent, count(*) AS rows FROM match_feed WHERE Opponent IS NOT NULL GROUP BY 1)
+SELECT o.Opponent, o.rows, CASE WHEN f.n = 1 THEN f.candidate END AS candidate
+FROM opp o LEFT JOIN folded f ON f.k = {_fold('o.Opponent')}
+WHERE o.Opponent NOT IN (SELECT Club FROM clubs)"""
+
+PARSE_FEED_DATES = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS feed, Date, {_FEED_DATE[feed]} AS parsed,
+       strftime({_FEED_DATE[feed]}, '%Y-%m-%d') AS FormattedDate
+FROM (SELECT DISTINCT Date FROM {feed})"""
+    for feed in _FEED_COLUMNS)
+
+RANK_DATES_WITHIN_PLAYER = _with(CURRENT_PLAYERS_CTE) + f"""
+SELECT fullname, MatchDate, dense_rank() OVER (PARTITION BY fullname ORDER BY MatchDate)::INT AS date_rank
+FROM (SELECT DISTINCT {_NAME} AS fullname, MatchDate FROM cp)"""
+
+
 def oracle_sql_texts() -> dict[str, str]:
     """Query name -> reference SQL, for every query stated here."""
     return {
@@ -365,4 +587,35 @@ def oracle_sql_texts() -> dict[str, str]:
         "referee_discipline": REFEREE_DISCIPLINE,
         "squad_usage": SQUAD_USAGE,
         "consecutive_start_streaks": CONSECUTIVE_START_STREAKS,
+        "current_match_rows": CURRENT_MATCH_ROWS,
+        "current_player_rows": CURRENT_PLAYER_ROWS,
+        "current_keeper_rows": CURRENT_KEEPER_ROWS,
+        "current_rows_as_of": CURRENT_ROWS_AS_OF,
+        "match_row_history": MATCH_ROW_HISTORY,
+        "row_ids": ROW_IDS,
+        "first_rows": FIRST_ROWS,
+        "deduplicate_rows": DEDUPLICATE_ROWS,
+        "rows_with_nulls": ROWS_WITH_NULLS,
+        "quarantine_match_feed": QUARANTINE_MATCH_FEED,
+        "quarantine_player_feed": QUARANTINE_PLAYER_FEED,
+        "quarantine_keeper_feed": QUARANTINE_KEEPER_FEED,
+        "feed_profile": FEED_PROFILE,
+        "date_bounds": DATE_BOUNDS,
+        "check_unique_key": CHECK_UNIQUE_KEY,
+        "check_key_coverage": CHECK_KEY_COVERAGE,
+        "late_deliveries": LATE_DELIVERIES,
+        "redelivery_audit": REDELIVERY_AUDIT,
+        "viewpoint_reconciliation": VIEWPOINT_RECONCILIATION,
+        "goals_reconciliation": GOALS_RECONCILIATION,
+        "keeper_player_consistency": KEEPER_PLAYER_CONSISTENCY,
+        "captaincy_check": CAPTAINCY_CHECK,
+        "namesake_collisions": NAMESAKE_COLLISIONS,
+        "join_mixed_dates": JOIN_MIXED_DATES,
+        "sql_over_views": SQL_OVER_VIEWS,
+        "full_name": FULL_NAME,
+        "full_name_strict": FULL_NAME_STRICT,
+        "name_variant_groups": NAME_VARIANT_GROUPS,
+        "opponent_name_mismatches": OPPONENT_NAME_MISMATCHES,
+        "parse_feed_dates": PARSE_FEED_DATES,
+        "rank_dates_within_player": RANK_DATES_WITHIN_PLAYER,
     }
