@@ -91,3 +91,15 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
+
+
+def feed_rows(spark, feed: str, rows: list[dict]):
+    """A feed DataFrame from hand-written rows; missing columns are null."""
+    from matchmart.schemas import SCHEMAS
+    schema = SCHEMAS[feed]
+    return spark.createDataFrame(
+        [tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
+def utc(*args) -> dt.datetime:
+    return dt.datetime(*args, tzinfo=dt.timezone.utc)
