@@ -14,15 +14,10 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.names import full_name
 from matchmart.functions.results import FOR, AGAINST, goal_diff, played, points, record_aggs, result
-from matchmart.operators.keys import rank_within
+from matchmart.operators.keys import name_buckets, rank_within, sequence_ids
 from matchmart.operators.runs import lag_of, longest_per_group, number_runs
 from matchmart.operators.topk import top_k_with_ties
-from matchmart.plans.star import (
-    current_feed,
-    dim_goalkeeper,
-    dim_match,
-    dim_player,
-)
+from matchmart.plans.star import current_feed, dim_match
 from matchmart.schemas import KEEPER_APPS, MATCH_FEED, PLAYER_APPS
 
 KEY = ["Club", "MatchDate"]
@@ -167,6 +162,18 @@ def fixture_congestion(current_matches: DataFrame) -> DataFrame:
 # ----------------------------------------------------------- person reports
 
 
+def with_person_ids(totals: DataFrame, id_col: str) -> DataFrame:
+    """Attach the dimension's person id to per-name totals.
+
+    The totals hold every name of the current rows, so numbering their
+    distinct names by code point gives exactly the dimension's ids, without
+    a second pass over the feed.
+    """
+    names = totals.select("fullname").distinct()
+    ids = sequence_ids(names, ["fullname"], name_buckets("fullname"), id_col)
+    return totals.join(ids, "fullname")
+
+
 def _person_season(apps: DataFrame, matches: DataFrame) -> DataFrame:
     """Appearances with fullname and Season (null when no match row)."""
     return with_season(apps, matches, "left").withColumn("fullname", full_name())
@@ -183,8 +190,7 @@ def player_statistics(current_players: DataFrame, current_matches: DataFrame) ->
         F.try_divide(90.0 * F.sum(F.when(both, F.col("G"))),
                      F.sum(F.when(both, F.col("Min"))).cast("double")).alias("goals_per90"),
     )
-    ids = dim_player(current_players).select("fullname", "PlayerID")
-    return totals.join(ids, "fullname").select(
+    return with_person_ids(totals, "PlayerID").select(
         "PlayerID", "fullname", "Season", "appearances", "starts", "minutes", "goals",
         "assists", "xg", "goals_per90")
 
@@ -201,8 +207,7 @@ def goalkeeper_trends(current_keepers: DataFrame, current_matches: DataFrame) ->
                      F.sum(F.when(rate_ok, F.col("SoTA"))).cast("double")).alias("save_rate"),
         F.sum(F.when(prevented_ok, F.col("PSxG") - F.col("GA"))).alias("goals_prevented"),
     )
-    ids = dim_goalkeeper(current_keepers).select("fullname", "GkID")
-    return totals.join(ids, "fullname").select(
+    return with_person_ids(totals, "GkID").select(
         "GkID", "fullname", "Season", "appearances", "minutes", "goals_against", "saves",
         "save_rate", "goals_prevented")
 
