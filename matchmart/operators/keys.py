@@ -7,6 +7,8 @@ the first letters of a name). Each bucket is numbered on its own, and a
 running total of the bucket sizes - a table with one row per bucket - gives
 each bucket its offset. Only that small table passes through a single task;
 Spark broadcasts it when its measured size allows, and shuffles otherwise.
+The input is read twice (sizes, then numbering), so it is checkpointed first
+when the session has a checkpoint directory (see :func:`matchmart.session.reuse`).
 
 The numbering depends only on the data, never on partitioning or input order.
 """
@@ -18,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchmart.session import reuse
+
 ColumnLike = str | Column
 
 
@@ -45,7 +49,7 @@ def sequence_ids(
     first). ``bucket_by`` must be monotone in that order.
     """
     bnames = [f"_bucket{i}" for i in range(len(bucket_by))]
-    rows = df.withColumns(dict(zip(bnames, bucket_by)))
+    rows = reuse(df).withColumns(dict(zip(bnames, bucket_by)))
     sizes = rows.groupBy(*bnames).agg(F.count(F.lit(1)).alias("_size"))
     running = Window.orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
@@ -84,7 +88,7 @@ def rank_within(
     share of the rows is split over its buckets (``bucket`` must be monotone in
     ``order_col``), so no single window partition receives the whole group.
     """
-    rows = df.withColumn("_bucket", bucket)
+    rows = reuse(df).withColumn("_bucket", bucket)
     sizes = rows.groupBy(*group_by, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     running = (Window.partitionBy(*group_by).orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))

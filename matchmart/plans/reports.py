@@ -18,6 +18,7 @@ from matchmart.operators.keys import name_buckets, rank_within, sequence_ids
 from matchmart.operators.runs import lag_of, longest_per_group, number_runs
 from matchmart.operators.topk import top_k_with_ties
 from matchmart.plans.star import current_feed, dim_match
+from matchmart.session import reuse
 from matchmart.schemas import KEEPER_APPS, MATCH_FEED, PLAYER_APPS
 
 KEY = ["Club", "MatchDate"]
@@ -169,6 +170,7 @@ def with_person_ids(totals: DataFrame, id_col: str) -> DataFrame:
     distinct names by code point gives exactly the dimension's ids, without
     a second pass over the feed.
     """
+    totals = reuse(totals)
     names = totals.select("fullname").distinct()
     ids = sequence_ids(names, ["fullname"], name_buckets("fullname"), id_col)
     return totals.join(ids, "fullname")
