@@ -121,6 +121,13 @@ _KEEPER_STAR = _with(CURRENT_MATCHES_CTE, DIM_MATCH_CTE, CURRENT_KEEPERS_CTE, DI
                      FACT_KEEPER_CTE)
 
 DIM_MATCH = _STAR + "SELECT * FROM dm"
+DIM_CLUB = _with(CURRENT_MATCHES_CTE) + """
+, g AS (SELECT Club, Stadium, row_number() OVER (PARTITION BY Club ORDER BY count(*) DESC, Stadium) AS r
+        FROM cm WHERE HoAw = 'home' AND Stadium IS NOT NULL GROUP BY Club, Stadium)
+SELECT Club, min(Season) AS first_season, max(Season) AS last_season, min(MatchDate) AS first_date,
+       max(MatchDate) AS last_date, count(DISTINCT Season) AS seasons, count(*) AS matches,
+       (SELECT Stadium FROM g WHERE g.Club = cm.Club AND r = 1) AS home_ground
+FROM cm GROUP BY Club"""
 DIM_PLAYER = _with(CURRENT_PLAYERS_CTE, DIM_PLAYER_CTE) + "SELECT * FROM dp"
 DIM_GOALKEEPER = _with(CURRENT_KEEPERS_CTE, DIM_KEEPER_CTE) + "SELECT * FROM dg"
 FACT_PLAYER = _PLAYER_STAR + "SELECT * FROM fp"
@@ -237,6 +244,14 @@ SELECT dp.PlayerID, t.* FROM (
   FROM cp LEFT JOIN cm USING (Club, MatchDate) GROUP BY 1, 2) t
 JOIN dp USING (fullname)"""
 
+FACT_PLAYER_SEASON = _with(CURRENT_MATCHES_CTE, CURRENT_PLAYERS_CTE, DIM_PLAYER_CTE) + f"""
+SELECT dp.PlayerID, t.* FROM (
+  SELECT {_NAME} AS fullname, cp.Club, cm.Season, count(*) AS appearances,
+    sum(Start)::BIGINT AS starts, sum(Min)::BIGINT AS minutes, sum(G)::BIGINT AS goals,
+    sum(A)::BIGINT AS assists, sum(YK)::BIGINT AS yellow, sum(RK)::BIGINT AS red, sum(xG) AS xg
+  FROM cp LEFT JOIN cm USING (Club, MatchDate) GROUP BY 1, 2, 3) t
+JOIN dp USING (fullname)"""
+
 GOALKEEPER_TRENDS = _with(CURRENT_MATCHES_CTE, CURRENT_KEEPERS_CTE, DIM_KEEPER_CTE) + f"""
 SELECT dg.GkID, t.* FROM (
   SELECT {_NAME} AS fullname, cm.Season, count(*) AS appearances,
@@ -555,6 +570,7 @@ def oracle_sql_texts() -> dict[str, str]:
     return {
         "dim_match": DIM_MATCH,
         "dim_player": DIM_PLAYER,
+        "dim_club": DIM_CLUB,
         "dim_goalkeeper": DIM_GOALKEEPER,
         "fact_player": FACT_PLAYER,
         "fact_goalkeeper": FACT_GOALKEEPER,
@@ -576,6 +592,7 @@ def oracle_sql_texts() -> dict[str, str]:
         "fixture_congestion": FIXTURE_CONGESTION,
         "player_statistics": PLAYER_STATISTICS,
         "goalkeeper_trends": GOALKEEPER_TRENDS,
+        "fact_player_season": FACT_PLAYER_SEASON,
         "top_scorers": TOP_SCORERS,
         "per90_leaderboard": PER90_LEADERBOARD,
         "penalty_record": PENALTY_RECORD,

@@ -197,6 +197,23 @@ def player_statistics(current_players: DataFrame, current_matches: DataFrame) ->
         "assists", "xg", "goals_per90")
 
 
+def fact_player_season(current_players: DataFrame, current_matches: DataFrame) -> DataFrame:
+    """Per player, club and season: the appearance totals dashboards read.
+
+    A warehouse aggregate of the player fact: appearances, starts, minutes,
+    goals, assists, cards and expected goals, with the dimension's PlayerID.
+    Rows without a current match row fall under a null Season.
+    """
+    totals = _person_season(current_players, current_matches).groupBy(
+        "fullname", "Club", "Season").agg(
+        F.count(F.lit(1)).alias("appearances"), _sum("Start", "starts"), _sum("Min", "minutes"),
+        _sum("G", "goals"), _sum("A", "assists"), _sum("YK", "yellow"), _sum("RK", "red"),
+        F.sum("xG").alias("xg"))
+    return with_person_ids(totals, "PlayerID").select(
+        "PlayerID", "fullname", "Club", "Season", "appearances", "starts", "minutes", "goals",
+        "assists", "yellow", "red", "xg")
+
+
 def goalkeeper_trends(current_keepers: DataFrame, current_matches: DataFrame) -> DataFrame:
     """Per keeper and season: appearances, minutes, goals against, saves,
     save rate and goals prevented (post-shot xG minus goals against)."""
@@ -400,6 +417,10 @@ def player_statistics_job(spark, folder):
     return player_statistics(_players(spark, folder), _matches(spark, folder))
 
 
+def fact_player_season_job(spark, folder):
+    return fact_player_season(_players(spark, folder), _matches(spark, folder))
+
+
 def goalkeeper_trends_job(spark, folder):
     return goalkeeper_trends(_keepers(spark, folder), _matches(spark, folder))
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.dates import calendar_parts, normalize_date
@@ -87,6 +87,25 @@ def dim_match(current_matches: DataFrame) -> DataFrame:
     return numbered.select(*ordered, "MatchID", normalize_date("Date").alias("FormattedDate"))
 
 
+def dim_club(current_matches: DataFrame) -> DataFrame:
+    """One row per club text: first and last season and match date, seasons
+    and matches in the feed, and its home ground - the Stadium text of most of
+    its home rows, the smallest text winning a tie. The ground is ranked over
+    per-(club, stadium) counts, a table of a few rows per club."""
+    spans = current_matches.groupBy("Club").agg(
+        F.min("Season").alias("first_season"), F.max("Season").alias("last_season"),
+        F.min("MatchDate").alias("first_date"), F.max("MatchDate").alias("last_date"),
+        F.count_distinct("Season").alias("seasons"), F.count(F.lit(1)).alias("matches"))
+    home = current_matches.filter((F.col("HoAw") == "home") & F.col("Stadium").isNotNull())
+    counts = home.groupBy("Club", "Stadium").agg(F.count(F.lit(1)).alias("_n"))
+    best = Window.partitionBy("Club").orderBy(F.col("_n").desc(), F.col("Stadium"))
+    grounds = (counts.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") == 1)
+               .select("Club", F.col("Stadium").alias("home_ground")))
+    return spans.join(grounds, "Club", "left").select(
+        "Club", "first_season", "last_season", "first_date", "last_date", "seasons", "matches",
+        "home_ground")
+
+
 def with_fullname(apps: DataFrame) -> DataFrame:
     return apps.withColumn("fullname", full_name())
 
@@ -207,6 +226,10 @@ def dim_match_job(spark: SparkSession, folder: str) -> DataFrame:
     return dim_match(current_feed(spark, folder, MATCH_FEED))
 
 
+def dim_club_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dim_club(current_feed(spark, folder, MATCH_FEED))
+
+
 def dim_player_job(spark: SparkSession, folder: str) -> DataFrame:
     return dim_player(current_feed(spark, folder, PLAYER_APPS))
 
