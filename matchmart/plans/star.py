@@ -201,9 +201,21 @@ def keyed_appearances(current_apps: DataFrame, people: DataFrame, spec: Appearan
     )
 
 
+def person_rows(current_apps: DataFrame, people: DataFrame, spec: AppearanceSpec) -> DataFrame:
+    """Current appearances with FormattedDate and the person id, without the
+    match measures: the appearance side of :func:`fact_all_matches`."""
+    ids = people.select("fullname", spec.id_col)
+    return (with_fullname(current_apps).join(ids, "fullname", "left")
+            .select(normalize_date("MatchDate").alias("FormattedDate"), *spec.fact_cols, spec.id_col))
+
+
 def fact_all_matches(matches: DataFrame, fact: DataFrame, spec: AppearanceSpec) -> DataFrame:
     """Every match expanded to its appearances; a match with none gives one
-    row of nulls. Appearances without a match are left out."""
+    row of nulls. Appearances without a match are left out.
+
+    ``fact`` is the appearance fact, or :func:`person_rows` (its columns
+    without the match measures, which come from ``matches`` here anyway).
+    """
     person_cols = [c for c in fact.columns
                    if c not in ("FormattedDate", "Club", *MATCH_MEASURES, "MatchID")]
     m = matches.select("MatchID", "Club", "FormattedDate", *MATCH_MEASURES)
@@ -270,11 +282,15 @@ def keyed_keeper_appearances_job(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_appearances(apps, dim_goalkeeper(apps), KEEPERS)
 
 
-def fact_player_all_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+def _all_matches_job(spark: SparkSession, folder: str, spec: AppearanceSpec) -> DataFrame:
     matches = dim_match(current_feed(spark, folder, MATCH_FEED))
-    return fact_all_matches(matches, fact_player_job(spark, folder), PLAYERS)
+    apps = current_feed(spark, folder, spec.feed)
+    return fact_all_matches(matches, person_rows(apps, dim_person(apps, spec), spec), spec)
+
+
+def fact_player_all_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _all_matches_job(spark, folder, PLAYERS)
 
 
 def fact_keeper_all_matches_job(spark: SparkSession, folder: str) -> DataFrame:
-    matches = dim_match(current_feed(spark, folder, MATCH_FEED))
-    return fact_all_matches(matches, fact_goalkeeper_job(spark, folder), KEEPERS)
+    return _all_matches_job(spark, folder, KEEPERS)
