@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the warehouse queries return.
+"""SQL statements (DuckDB dialect) stating what the warehouse queries return.
 
 Each constant is a self-contained statement over the raw feed tables, which
 must be registered as views named ``match_feed``, ``player_apps`` and
@@ -566,7 +566,7 @@ FROM (SELECT DISTINCT {_NAME} AS fullname, MatchDate FROM cp)"""
 
 
 def oracle_sql_texts() -> dict[str, str]:
-    """Query name -> reference SQL, for every query stated here."""
+    """Query name -> SQL statement, for every query stated here."""
     return {
         "dim_match": DIM_MATCH,
         "dim_player": DIM_PLAYER,

@@ -1,4 +1,4 @@
-"""Quality checks return verdicts; quarantine routes every row exactly once."""
+"""Quality checks return outcomes; quarantine routes every row exactly once."""
 
 from __future__ import annotations
 
