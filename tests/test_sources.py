@@ -62,3 +62,11 @@ def test_staging_twice_gives_same_table(spark, scratch_dir):
     report = stage_manifest(spark, {"match_feed": f"{scratch_dir}/m"}, store,
                             {"match_feed": "stg_match_feed"})
     assert [tuple(r) for r in report.collect()] == [("match_feed", "stg_match_feed", 2)]
+
+
+def test_csv_inference_without_schema(spark, scratch_dir):
+    df = spark.createDataFrame([(1, "x", 2.5), (None, "", None)], "n int, s string, d double")
+    write_csv(df, f"{scratch_dir}/i")
+    back = read_csv(spark, f"{scratch_dir}/i")
+    assert dict(back.dtypes) == {"n": "int", "s": "string", "d": "double"}
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
