@@ -8,7 +8,8 @@ Merging a batch touches only the months the batch carries:
 2. derive (optional): change logs computed from the staged months against the
    stored ones are written to ``<log>/batch=<id>``, before anything changes;
 3. apply: the staged months replace the stored months (dynamic partition
-   overwrite, so other months are untouched);
+   overwrite, so other months are untouched); staging reads only the stored
+   months the batch carries, which Spark prunes by partition at run time;
 4. record: a marker ``merged/batch=<id>`` says the batch is in.
 
 A batch with a marker is skipped, so merging it twice changes nothing. A stop
@@ -94,7 +95,8 @@ class CurrentTable:
                 self.store.write(derive(staged, self._stored_months(staged)), target)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(self.store.path("current")))
-        self.store.write(self.spark.createDataFrame([], "ready boolean"), "ready")
+        if not self.store.exists("ready"):
+            self.store.write(self.spark.createDataFrame([], "ready boolean"), "ready")
         self.store.write(self.spark.createDataFrame([(batch_id,)], "batch string"),
                          f"merged/batch={batch_id}")
         return True
