@@ -152,6 +152,16 @@ def feed_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return feed_profile({f: read_feed(spark, folder, f) for f in FEEDS})
 
 
+def count_rows(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Rows delivered per feed, repeats included."""
+    return _union([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(feed).alias("feed"), "rows")
+                   for feed, df in feeds.items()])
+
+
+def count_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return count_rows({f: read_feed(spark, folder, f) for f in FEEDS})
+
+
 def date_bounds(df: DataFrame, feed: str) -> DataFrame:
     """First and last valid date of a feed and how many rows have none."""
     dated = with_match_date(df, feed)

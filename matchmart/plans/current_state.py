@@ -82,6 +82,23 @@ def row_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     return row_ids(current_match_rows(read_feed(spark, folder, MATCH_FEED)))
 
 
+def dense_rank_global(current_matches: DataFrame) -> DataFrame:
+    """Each current match row with its match day's number: distinct dates
+    numbered 1, 2, ... in order, rows on one date sharing the number.
+
+    Distinct dates are numbered with the bucketed numbering (bucket = year)
+    and joined back, so no window sees every row.
+    """
+    days = current_matches.select("MatchDate").distinct()
+    numbered = sequence_ids(days, ["MatchDate"], [F.year("MatchDate")], "day_number")
+    return current_matches.select("Club", "MatchDate").join(numbered, "MatchDate").select(
+        "Club", "MatchDate", "day_number")
+
+
+def dense_rank_global_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dense_rank_global(current_match_rows(read_feed(spark, folder, MATCH_FEED)))
+
+
 def first_rows(current_matches: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` current match rows by date, then Club, numbered.
 

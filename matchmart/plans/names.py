@@ -35,6 +35,16 @@ def full_name_strict_job(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.withColumn("fullname_strict", full_name_strict())
 
 
+def distinct_keys(players: DataFrame) -> DataFrame:
+    """The distinct display names of a feed, with the rows carrying each."""
+    return (players.withColumn("fullname", full_name()).groupBy("fullname")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def distinct_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    return distinct_keys(read_feed(spark, folder, PLAYER_APPS))
+
+
 def name_variant_groups(players: DataFrame) -> DataFrame:
     """Names that differ only in case, spacing or Unicode composition."""
     per_name = (players.withColumn("fullname", full_name())

@@ -366,6 +366,16 @@ FROM v JOIN s USING (Club, MatchDate, Loaded)"""
 ROW_IDS = _with(CURRENT_MATCHES_CTE) + """
 SELECT Club, MatchDate, (row_number() OVER (ORDER BY MatchDate, Club) - 1)::BIGINT AS row_id FROM cm"""
 
+DENSE_RANK_GLOBAL = _with(CURRENT_MATCHES_CTE) + """
+SELECT Club, MatchDate, dense_rank() OVER (ORDER BY MatchDate)::BIGINT AS day_number FROM cm"""
+
+COUNT_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, count(*) AS rows FROM {feed}"
+    for feed in ("match_feed", "player_apps", "keeper_apps"))
+
+DISTINCT_KEYS = ("SELECT concat_ws(' ', FirstName, LastName) AS fullname, count(*) AS rows "
+                 "FROM player_apps GROUP BY 1")
+
 FIRST_ROWS = _with(CURRENT_MATCHES_CTE) + """
 SELECT row_number() OVER (ORDER BY MatchDate, Club)::INT AS position, Club, MatchDate, Opponent,
        TeamScore, OpponentScore
@@ -611,6 +621,9 @@ def oracle_sql_texts() -> dict[str, str]:
         "match_row_history": MATCH_ROW_HISTORY,
         "row_ids": ROW_IDS,
         "first_rows": FIRST_ROWS,
+        "dense_rank_global": DENSE_RANK_GLOBAL,
+        "count_rows": COUNT_ROWS,
+        "distinct_keys": DISTINCT_KEYS,
         "deduplicate_rows": DEDUPLICATE_ROWS,
         "rows_with_nulls": ROWS_WITH_NULLS,
         "quarantine_match_feed": QUARANTINE_MATCH_FEED,
