@@ -226,21 +226,25 @@ def late_deliveries_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivery_audit(df: DataFrame, feed: str) -> DataFrame:
     """Per club: rows, distinct rows, club matches, club matches delivered
-    more than once (two or more Loaded values) and rows without a valid date."""
-    dated = with_match_date(df, feed)
-    per_club = dated.groupBy("Club").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("MatchDate").isNull()).alias("bad_date_rows"))
-    distinct_rows = df.dropDuplicates().groupBy("Club").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    deliveries = (dated.filter(F.col("MatchDate").isNotNull())
-                  .groupBy(*KEY).agg(F.count_distinct("Loaded").alias("_loads"))
-                  .groupBy("Club").agg(F.count(F.lit(1)).alias("club_matches"),
-                                       F.count_if(F.col("_loads") >= 2).alias("resent_matches")))
-    return (per_club.join(distinct_rows, "Club", "left").join(deliveries, "Club", "left")
-            .select(F.lit(feed).alias("feed"), "Club", "rows", "distinct_rows",
-                    F.coalesce("club_matches", F.lit(0)).alias("club_matches"),
-                    F.coalesce("resent_matches", F.lit(0)).alias("resent_matches"),
-                    "bad_date_rows"))
+    more than once (two or more Loaded values) and rows without a valid date.
+
+    One pass: rows are counted per distinct row (the only wide shuffle),
+    those counts are rolled up per club and date, then per club.
+    """
+    per_row = with_match_date(df, feed).groupBy(*df.columns, "MatchDate").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    per_key = per_row.groupBy("Club", "MatchDate").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+        F.count_distinct("Loaded").alias("_loads"))
+    dated = F.col("MatchDate").isNotNull()
+    return per_key.groupBy("Club").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.sum("_distinct").cast("bigint").alias("distinct_rows"),
+        F.count_if(dated).alias("club_matches"),
+        F.count_if(dated & (F.col("_loads") >= 2)).alias("resent_matches"),
+        F.coalesce(F.sum(F.when(~dated, F.col("_rows"))), F.lit(0)).cast("bigint").alias("bad_date_rows"),
+    ).select(F.lit(feed).alias("feed"), "Club", "rows", "distinct_rows", "club_matches",
+             "resent_matches", "bad_date_rows")
 
 
 def redelivery_audit_job(spark: SparkSession, folder: str) -> DataFrame:
