@@ -139,6 +139,10 @@ DIM_DATE = _with(CURRENT_MATCHES_CTE) + f"""
 {_CALENDAR} FROM (
   SELECT unnest(generate_series(min(MatchDate), max(MatchDate), INTERVAL 1 DAY))::DATE AS d
   FROM cm HAVING count(*) > 0)"""
+RANGE_SOURCE = _with(CURRENT_MATCHES_CTE) + """
+SELECT o::BIGINT AS day_offset, (lo + o::INT)::DATE AS Date
+FROM (SELECT min(MatchDate) AS lo, max(MatchDate) AS hi FROM cm HAVING count(*) > 0),
+     LATERAL (SELECT unnest(range(0, hi - lo + 1)) AS o)"""
 DIM_DATE_OBSERVED = _with(CURRENT_MATCHES_CTE) + f"{_CALENDAR} FROM (SELECT DISTINCT MatchDate AS d FROM cm)"
 
 KEYED_PLAYER_APPEARANCES = _with(CURRENT_PLAYERS_CTE, DIM_PLAYER_CTE) + """
@@ -586,6 +590,7 @@ def oracle_sql_texts() -> dict[str, str]:
         "fact_goalkeeper": FACT_GOALKEEPER,
         "dim_date": DIM_DATE,
         "dim_date_observed": DIM_DATE_OBSERVED,
+        "range_source": RANGE_SOURCE,
         "keyed_player_appearances": KEYED_PLAYER_APPEARANCES,
         "keyed_keeper_appearances": KEYED_KEEPER_APPEARANCES,
         "fact_player_all_matches": FACT_PLAYER_ALL_MATCHES,

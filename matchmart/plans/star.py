@@ -149,6 +149,16 @@ def dim_date(current_matches: DataFrame) -> DataFrame:
     return days.select("Date", *[c.alias(n) for n, c in calendar_parts("Date").items()])
 
 
+def day_offsets(current_matches: DataFrame) -> DataFrame:
+    """The integers 0..n, n being the days from the first to the last current
+    match date, each with its date (first date plus the offset). The bounds
+    are one aggregate; the offsets are generated from it, never collected."""
+    bounds = current_matches.agg(F.min("MatchDate").alias("lo"), F.max("MatchDate").alias("hi"))
+    offsets = bounds.select("lo", F.explode(F.sequence(F.lit(0), F.datediff("hi", "lo"))).alias("day_offset"))
+    return offsets.select(F.col("day_offset").cast("bigint"),
+                          F.date_add("lo", F.col("day_offset")).alias("Date"))
+
+
 def dim_date_observed(current_matches: DataFrame) -> DataFrame:
     """Calendar rows for the days on which some club played."""
     days = current_matches.select(F.col("MatchDate").alias("Date")).distinct()
@@ -254,6 +264,10 @@ def dim_date_job(spark: SparkSession, folder: str) -> DataFrame:
     return dim_date(current_feed(spark, folder, MATCH_FEED))
 
 
+def range_source_job(spark: SparkSession, folder: str) -> DataFrame:
+    return day_offsets(current_feed(spark, folder, MATCH_FEED))
+
+
 def dim_date_observed_job(spark: SparkSession, folder: str) -> DataFrame:
     return dim_date_observed(current_feed(spark, folder, MATCH_FEED))
 
