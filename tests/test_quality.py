@@ -51,3 +51,30 @@ def test_first_failed_rule_and_routing(spark, scratch_dir):
     held = spark.read.parquet(paths["quarantine"])
     assert clean.count() == 1 and held.count() == 4
     assert held.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_appearance_rules_in_order(spark):
+    base = {"Club": "A", "LastName": "Doe", "FirstName": "J", "Date": "3/1/2020", "Start": 1,
+            "Min": 90, "Loaded": utc(2020, 3, 2)}
+    players = [
+        base,
+        dict(base, Date="2020-03-01", LastName=" "),          # bad date comes first
+        dict(base, LastName=" ", FirstName=None),             # no name
+        dict(base, Min=None),                                 # bad minutes
+        dict(base, Min=131),
+        dict(base, S=1, SoT=2),                               # more on target than shots
+        dict(base, G=0, PK=1, PKA=1),                         # penalty goal without a goal
+        dict(base, YK=-1),
+        dict(base, S=None, SoT=3, G=None),                    # nulls pass the count rule
+    ]
+    got = [r.reason for r in with_reason(feed_rows(spark, "player_apps", players), "player_apps").collect()]
+    assert got == [None, "bad_date", "no_name", "bad_minutes", "bad_minutes", "bad_counts",
+                   "bad_counts", "bad_counts", None]
+    keepers = [
+        dict(base, SoTA=3, GA=1, Saves=1),                    # SoTA need not be GA + Saves
+        dict(base, PKatt=1, PKA=2),
+        dict(base, PKatt=None, PKm=1),
+        dict(base, Saves=-2),
+    ]
+    got = [r.reason for r in with_reason(feed_rows(spark, "keeper_apps", keepers), "keeper_apps").collect()]
+    assert got == [None, "bad_counts", None, "bad_counts"]
