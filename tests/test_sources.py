@@ -70,3 +70,16 @@ def test_csv_inference_without_schema(spark, scratch_dir):
     back = read_csv(spark, f"{scratch_dir}/i")
     assert dict(back.dtypes) == {"n": "int", "s": "string", "d": "double"}
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_manifest_fails_on_any_missing_feed(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    rows = [{"Club": "A", "Season": "s", "HoAw": "home", "Date": "2019-1-5", "Loaded": utc(2019, 1, 5)}]
+    write_csv(feed_rows(spark, "match_feed", rows), f"{scratch_dir}/m")
+    store = TableStore(spark, f"{scratch_dir}/stg")
+    with pytest.raises(AnalysisException):
+        stage_manifest(spark, {"match_feed": f"{scratch_dir}/m", "player_apps": f"{scratch_dir}/absent"},
+                       store, {"match_feed": "stg_match_feed", "player_apps": "stg_player_apps"})
+    assert not store.exists("stg_player_apps")
