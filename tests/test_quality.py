@@ -78,3 +78,22 @@ def test_appearance_rules_in_order(spark):
     ]
     got = [r.reason for r in with_reason(feed_rows(spark, "keeper_apps", keepers), "keeper_apps").collect()]
     assert got == [None, "bad_counts", None, "bad_counts"]
+
+
+def test_late_delivery_boundary_uses_utc_calendar_days(spark):
+    from matchmart.plans.audits import join_mixed_dates, late_deliveries
+
+    rows = [
+        {"Club": "A", "Season": "s", "HoAw": "home", "Date": "2020-1-1", "Loaded": utc(2020, 1, 8, 23, 59)},
+        {"Club": "B", "Season": "s", "HoAw": "home", "Date": "2020-1-1", "Loaded": utc(2020, 1, 9, 0, 1)},
+        {"Club": "B", "Season": "s", "HoAw": "home", "Date": "2020-1-1", "Loaded": utc(2020, 2, 1)},
+        {"Club": "C", "Season": "s", "HoAw": "home", "Date": "junk", "Loaded": utc(2021, 1, 1)},
+    ]
+    matches = feed_rows(spark, "match_feed", rows)
+    got = [(r.Club, r.days_late) for r in late_deliveries(matches, "match_feed").collect()]
+    assert got == [("B", 8)]
+    keepers = feed_rows(spark, "keeper_apps", [
+        {"Club": "B", "LastName": "K", "Date": "1/1/2020", "Start": 1, "Min": 90, "Loaded": utc(2020, 1, 2)},
+        {"Club": "C", "LastName": "K", "Date": "junk", "Start": 1, "Loaded": utc(2020, 1, 2)}])
+    joined = sorted((r.Club, r.LastName) for r in join_mixed_dates(matches, keepers).collect())
+    assert joined == [("A", None), ("B", "K"), ("B", "K"), ("C", None)]
