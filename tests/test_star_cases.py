@@ -51,3 +51,15 @@ def test_keeper_fact_keeps_two_keepers_and_orphans(spark):
     wide = fact_all_matches(dims, fact, KEEPERS).collect()
     assert sorted((r.MatchID, r.GkID) for r in wide if r.GkID is not None) == [(1, 1), (1, 2)]
     assert [r.MatchID for r in wide if r.GkID is None] == [2]
+
+
+def test_match_ids_do_not_depend_on_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from matchmart.sources.feeds import read_feed
+    from tests.conftest import data_dir
+
+    feed = read_feed(spark, data_dir("sf0.001"), "match_feed")
+    one = dim_match(current_match_rows(feed.repartition(1)))
+    many = dim_match(current_match_rows(feed.orderBy(F.rand(7)).repartition(13)))
+    assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
