@@ -216,6 +216,13 @@ def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     return signed.select(F.col("id").alias(key), "digest").join(named, "digest").drop("digest")
 
 
+def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each group left, the one with the least key."""
+    groups = group_copies(docs, key, text)
+    copies = reuse(groups.where(F.col(key) != F.col("group_id")).select(key))
+    return docs.join(_bounded(copies), key, "left_anti").select(docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return group_copies(documents(spark, folder))

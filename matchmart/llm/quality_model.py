@@ -91,16 +91,15 @@ def held_out(parts: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
-def quality_of(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with ``score``, by a model fitted on the labels in ``folder``
-    outside the held-out third."""
-    chosen = sample_labels(spark.read.parquet(f"{folder}/labels.parquet"), "quality", ~held_out(3, 1))
-    labelled = documents(spark, folder).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return score_quality(docs, fit_quality(labelled))
+def quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with ``score``, by a model fitted on those of them that
+    ``labels`` marks, outside the held-out third."""
+    chosen = sample_labels(labels, "quality", ~held_out(3, 1))
+    return score_quality(docs, fit_quality(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")))
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document."""
-    scored = quality_of(spark, documents(spark, folder).select("doc_id", "text"), folder)
+    scored = quality_of(documents(spark, folder).select("doc_id", "text"), spark.read.parquet(f"{folder}/labels.parquet"))
     return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
