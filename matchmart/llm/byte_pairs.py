@@ -13,7 +13,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,12 @@ from matchmart.llm.expressions import documents
 #: How byte-level tokenizers part text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose encoding a worker remembers before it starts afresh.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 500_000
 #: Code points of text that are handled together.
-TOGETHER = 4_000_000
+TOGETHER = 2_000_000
+#: Bytes up to which the best pair of a word is found by looking at all.
+SHORT_WORD = 200
+NONE = 1 << 62
 NEVER = np.iinfo(np.int64).max
 
 
@@ -59,14 +62,15 @@ class BytePairs:
         self.rank = np.full(size, -1, np.int64)
         self.left = np.arange(size)
         self.right = np.arange(size)
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        #: For each pair that merges, its rank times ``size`` plus the token it makes.
+        self.merges: dict[tuple[int, int], int] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
             a, b = merge.split(" ") if isinstance(merge, str) else merge
             a, b, made = vocab[a], vocab[b], vocab[a + b]
             if self.rank[made] >= 0:
                 raise ValueError("two merges make the same token")
             self.rank[made], self.left[made], self.right[made] = rank, a, b
-            self.merges[a, b] = rank, made
+            self.merges[a, b] = rank * size + made
         keys = np.array([a * size + b for a, b in self.merges], np.int64)
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks = keys[order], order.astype(np.int64)
@@ -138,24 +142,40 @@ class BytePairs:
     def _merge(self, word: bytes) -> list[int]:
         """The encoding by the definition: the best-ranked pair merges first,
         the leftmost of equals."""
+        if len(word) > SHORT_WORD:
+            return self._merge_long(word)
+        ids, find, none = [self.bytes_ids[b] for b in word], self.merges.get, NONE
+        ranks = [find(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) != none:
+            i = ranks.index(best)
+            ids[i:i + 2] = [best % self.size]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = find((ids[i - 1], ids[i]), none)
+            if i < len(ranks):
+                ranks[i] = find((ids[i], ids[i + 1]), none)
+        return ids
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        """The same with the pairs in a heap, for words of any length."""
         ids: list[int] = [self.bytes_ids[b] for b in word]
         after = list(range(1, len(ids) + 1))
         before = list(range(-1, len(ids) - 1))
         merges, end = self.merges, len(ids)
-        heap = [(merges[pair][0], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
+        heap = [(merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
         heapq.heapify(heap)
         while heap:
             _, i, a, b = heapq.heappop(heap)
             j = after[i]
             if ids[i] != a or j >= end or ids[j] != b:
                 continue
-            ids[i], ids[j] = merges[a, b][1], -1
+            ids[i], ids[j] = merges[a, b] % self.size, -1
             after[i] = after[j]
             if after[i] < end:
                 before[after[i]] = i
             for x, y in ((before[i], i), (i, after[i])):
                 if x >= 0 and y < end and (pair := (ids[x], ids[y])) in merges:
-                    heapq.heappush(heap, (merges[pair][0], x, *pair))
+                    heapq.heappush(heap, (merges[pair], x, *pair))
         return [i for i in ids if i >= 0]
 
     def learn(self, words: Iterable[str]) -> None:
@@ -178,14 +198,17 @@ class BytePairs:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text. Special tokens in a text are found first."""
-        parts = [[self.find_words(p) if p not in self.special else [p] for p in self.find_special(t)] for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         if not self.known:
             self.known.update({content: array("i", [i]).tobytes() for content, i in self.special.items()})
-        self.learn(set(chain.from_iterable(chain.from_iterable(parts))) - self.known.keys())
-        get = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, chain.from_iterable(p))), np.int32) for p in parts]
+        words = [list(chain.from_iterable([p] if p in self.special else self.find_words(p)
+                                          for p in self.find_special(text))) for text in texts]
+        every, known = list(chain.from_iterable(words)), self.known
+        found = list(map(known.get, every))
+        self.learn({word for word, ids in zip(every, found) if ids is None})
+        found = iter([known[word] if ids is None else ids for word, ids in zip(every, found)])
+        return [np.frombuffer(b"".join(islice(found, len(own))), np.int32) for own in words]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
