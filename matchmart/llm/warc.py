@@ -173,10 +173,13 @@ class Member:
             return self.start + self.length
         if self.plain:
             return self.file.tell() - len(self.held) + block_left + 4
-        while not self.inflate.eof:
+        rest, going = len(self.held), not self.inflate.eof
+        while going:
             self.held = b""
-            if not self.more():
-                break
+            going = self.more()
+            rest += len(self.held)
+        if rest > block_left + 4:
+            raise ValueError(f"several records share the gzip member at byte {self.start}")
         return self.file.tell() - len(self.inflate.unused_data)
 
 
