@@ -26,6 +26,7 @@ from matchmart.operators.quality import (
 )
 from matchmart.plans.star import current_feed, dim_goalkeeper, fact_goalkeeper, dim_match
 from matchmart.schemas import FEEDS, KEEPER_APPS, MATCH_FEED, PLAYER_APPS
+from matchmart.session import run_folder
 from matchmart.sources.feeds import read_feed
 
 
@@ -125,16 +126,25 @@ def route_quarantine(checked: DataFrame, target: str) -> dict[str, str]:
     return {"clean": f"{root}/outcome=clean", "quarantine": f"{root}/outcome=quarantine"}
 
 
+def quarantine_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Write a feed's clean and quarantined rows to their tables, and return
+    the rows of both as stored, with their reason."""
+    checked = with_reason(read_feed(spark, folder, feed), feed)
+    target = run_folder(spark, f"quarantine-{feed}")
+    route_quarantine(checked, target)
+    return spark.read.schema(checked.schema).parquet(target).select(checked.columns)
+
+
 def quarantine_match_feed_job(spark: SparkSession, folder: str) -> DataFrame:
-    return with_reason(read_feed(spark, folder, MATCH_FEED), MATCH_FEED)
+    return quarantine_feed(spark, folder, MATCH_FEED)
 
 
 def quarantine_player_feed_job(spark: SparkSession, folder: str) -> DataFrame:
-    return with_reason(read_feed(spark, folder, PLAYER_APPS), PLAYER_APPS)
+    return quarantine_feed(spark, folder, PLAYER_APPS)
 
 
 def quarantine_keeper_feed_job(spark: SparkSession, folder: str) -> DataFrame:
-    return with_reason(read_feed(spark, folder, KEEPER_APPS), KEEPER_APPS)
+    return quarantine_feed(spark, folder, KEEPER_APPS)
 
 
 # ------------------------------------------------------------- feed profiles

@@ -15,16 +15,13 @@ two steps:
   is one row per (name, club), so even a name carried by many players stays
   small.
 
-Roles. ``player_role_clusters`` groups names with at least 900 minutes of
-detailed statistics by their per-90-minute profile, with k-means over
+Roles. ``player_role_clusters`` groups all names with minutes by their
+per-90-minute profile, with k-means over
 standardised features (Spark ML).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -37,6 +34,7 @@ from matchmart.functions.names import full_name, name_key
 from matchmart.operators.current import current_appearance_rows
 from matchmart.plans.star import current_feed
 from matchmart.schemas import KEEPER_APPS, PLAYER_APPS
+from matchmart.session import reuse
 from matchmart.sources.feeds import read_feed
 
 _STINT_SCHEMA = ("name_key string, fullname string, Club string, first_date date, "
@@ -134,22 +132,35 @@ ROLE_MEASURES = ["G", "A", "S", "SoT", "Touches", "Tackles", "Ints", "Blocks", "
                  "PrgPas", "Carries", "PrgCar"]
 
 
-def per90_profiles(current_players: DataFrame, min_minutes: int = 900) -> DataFrame:
-    """Per name: minutes and per-90 rates over rows with every measure."""
-    measured = [F.col(m).isNotNull() for m in ROLE_MEASURES]
-    complete = current_players.filter(reduce(and_, [F.col("Min") > 0, *measured]))
-    totals = complete.withColumn("fullname", full_name()).groupBy("fullname").agg(
-        F.sum("Min").cast("bigint").alias("minutes"),
-        F.mode("Line", True).alias("line"),
-        *[F.sum(m).alias(f"_{m}") for m in ROLE_MEASURES])
-    rates = {f"{m}_90": 90.0 * F.col(f"_{m}") / F.col("minutes") for m in ROLE_MEASURES}
-    return (totals.filter(F.col("minutes") >= min_minutes).withColumns(rates)
-            .drop(*[f"_{m}" for m in ROLE_MEASURES]))
+#: Minutes of the line's average play that are mixed into every name's rates.
+PRIOR_MINUTES = 900
+
+
+def per90_profiles(current_players: DataFrame) -> DataFrame:
+    """Per name with minutes: its minutes, usual line and per-90 rates.
+
+    Each rate counts only the minutes for which its measure was recorded and is
+    drawn towards the average of the line, so that few minutes say little and a
+    measure that was never recorded takes the line's average.
+    """
+    played = current_players.filter(F.col("Min") > 0).withColumn("fullname", full_name())
+    totals = played.groupBy("fullname").agg(
+        F.sum("Min").cast("bigint").alias("minutes"), F.mode("Line", True).alias("line"),
+        *[F.sum(m).alias(f"_{m}") for m in ROLE_MEASURES],
+        *[F.coalesce(F.sum(F.when(F.col(m).isNotNull(), F.col("Min"))), F.lit(0)).alias(f"_min_{m}")
+          for m in ROLE_MEASURES])
+    lines = totals.groupBy(F.col("line").alias("_line")).agg(*[
+        F.coalesce(F.try_divide(F.sum(f"_{m}"), F.sum(f"_min_{m}")), F.lit(0.0)).alias(f"_mean_{m}")
+        for m in ROLE_MEASURES])
+    rates = {f"{m}_90": 90.0 * (F.coalesce(f"_{m}", F.lit(0)) + PRIOR_MINUTES * F.col(f"_mean_{m}"))
+             / (F.col(f"_min_{m}") + PRIOR_MINUTES) for m in ROLE_MEASURES}
+    return (totals.join(lines, F.col("line").eqNullSafe(F.col("_line"))).withColumns(rates)
+            .select("fullname", "minutes", "line", *rates))
 
 
 def player_role_clusters(current_players: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Names grouped into ``k`` playing roles by their per-90 profile."""
-    profiles = per90_profiles(current_players)
+    profiles = reuse(per90_profiles(current_players))
     cols = [f"{m}_90" for m in ROLE_MEASURES]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),

@@ -115,18 +115,18 @@ def dim_person(current_apps: DataFrame, spec: AppearanceSpec) -> DataFrame:
 
     LastName and FirstName are the smallest pair (nulls first) among the
     name's rows. For keepers, Pos is taken from the latest-dated row, the
-    greatest non-null Pos winning on that date. The aggregation is partial
-    before the shuffle, so a name holding a large share of rows costs one
-    buffer per task, not one task.
+    greatest non-null Pos winning on that date. Repeated name parts are dropped
+    by hash before the shuffle, so only distinct ones are ever sorted.
     """
-    aggs = [F.min(F.struct("LastName", "FirstName")).alias("_names")]
+    named = with_fullname(current_apps)
+    first = Window.partitionBy("fullname").orderBy("LastName", "FirstName")
+    people = (named.select("LastName", "FirstName", "fullname").distinct()
+              .withColumn("_place", F.row_number().over(first)).filter("_place = 1").drop("_place"))
     if spec.keep_pos:
-        aggs.append(F.max(F.struct("MatchDate", "Pos")).alias("_pos"))
-    names = with_fullname(current_apps).groupBy("fullname").agg(*aggs)
-    out = ["_names.LastName", "_names.FirstName"]
-    if spec.keep_pos:
-        out.append(F.col("_pos.Pos").alias("Pos"))
-    people = names.select(*out, "fullname")
+        latest = (named.groupBy("fullname", "MatchDate").agg(F.max("Pos").alias("Pos"))
+                  .groupBy("fullname").agg(F.max_by("Pos", "MatchDate").alias("Pos")))
+        people = people.join(latest, people["fullname"].eqNullSafe(latest["fullname"])).select(
+            "LastName", "FirstName", "Pos", people["fullname"])
     return sequence_ids(people, ["fullname"], name_buckets("fullname"), spec.id_col)
 
 

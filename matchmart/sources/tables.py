@@ -34,12 +34,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         """Whether a committed table of that name exists.
 
-        File-system errors (an unreachable store) propagate; they never read
-        as a missing table.
+        File-system errors propagate; they never read as a missing table.
         """
-        marker = f"{self.path(name)}/_SUCCESS"
+        return self._found(f"{self.path(name)}/_SUCCESS")
+
+    def _found(self, path: str) -> bool:
         try:
-            self.spark.read.format("binaryFile").load(marker)
+            self.spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS").load(path)
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":
                 return False
@@ -47,7 +48,12 @@ class TableStore:
         return True
 
     def presence(self, names: list[str]) -> DataFrame:
-        """One row per requested name: table_name and present."""
+        """One row per requested name: table_name and present.
+
+        A missing root folder is an error, not a store without tables.
+        """
+        if not self._found(self.root):
+            raise FileNotFoundError(f"no table store at {self.root}")
         rows = [(n, self.exists(n)) for n in names]
         return self.spark.createDataFrame(rows, "table_name string, present boolean")
 

@@ -77,9 +77,12 @@ def test_overlapping_stints_are_different_persons():
     assert got == {"A": 0, "B": 1, "C": 0, "D": 1}
 
 
-def test_role_clusters_cover_every_qualified_name(spark):
+def test_role_clusters_cover_every_name_with_minutes(spark):
     players = current_feed(spark, data_dir("sf0.01"), "player_apps")
-    clusters = player_role_clusters(players, k=4)
-    rows = clusters.collect()
-    assert rows and {r.cluster for r in rows} <= set(range(4)) and all(r.minutes >= 900 for r in rows)
-    assert len({r.fullname for r in rows}) == len(rows)
+    rows = player_role_clusters(players, k=4).collect()
+    played = players.where("Min > 0")
+    assert {r.cluster for r in rows} <= set(range(4))
+    assert len({r.fullname for r in rows}) == len(rows) == played.select(full_name()).distinct().count()
+    assert min(r.minutes for r in rows) < 30
+    early = {r[0] for r in played.groupBy(full_name()).agg(F.max("MatchDate")).collect() if r[1].year < 2010}
+    assert early and early <= {r.fullname for r in rows}

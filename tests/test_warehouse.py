@@ -3,6 +3,8 @@ pre-write check fails."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from matchmart.plans.star import current_feed, dim_match, fact_player, dim_player
@@ -43,6 +45,7 @@ def test_failed_check_writes_nothing(spark, scratch_dir, monkeypatch):
     wh = TableStore(spark, f"{scratch_dir}/wh")
     with pytest.raises(CheckFailed):
         refresh_warehouse(spark, data_dir("sf0.001"), TableStore(spark, f"{scratch_dir}/stg"), wh)
+    assert sorted(os.listdir(f"{scratch_dir}/stg")) == ["stg_keeper_apps", "stg_match_feed", "stg_player_apps"]
     assert not any(wh.exists(t) for t in WAREHOUSE_TABLES)
 
 
