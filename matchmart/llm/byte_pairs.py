@@ -240,6 +240,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
             yield batch.set_column(place, batch.schema.field(place), ids.cast(batch.schema.field(place).type))
+        codec.value.known.clear()  # idle workers keep what they hold
 
     return docs.mapInArrow(encode, docs.schema)
 
