@@ -254,7 +254,7 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFr
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.schema.get_field_index("decoded")
-            texts = [codec.value.decode(row.values.to_numpy() if row.is_valid else []) for row in batch.column(ids)]
+            texts = [codec.value.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in batch.column(ids)]
             yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
 
     return docs.mapInArrow(decode, docs.schema)
