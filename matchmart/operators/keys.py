@@ -1,14 +1,11 @@
-"""Repeatable surrogate keys and rankings that stay distributed.
+"""Repeatable surrogate keys that stay distributed.
 
 A global ``row_number().over(Window.orderBy(k))`` moves every row into one
-partition. Instead the rows are cut into order-preserving buckets (a bucket
-expression that never decreases as the order key grows: the day of a date,
-the first letters of a name). Each bucket is numbered on its own, and a
-running total of the bucket sizes - a table with one row per bucket - gives
-each bucket its offset. Only that small table passes through a single task;
-Spark broadcasts it when its measured size allows, and shuffles otherwise.
-The input is read twice (sizes, then numbering), so it is checkpointed first
-when the session has a checkpoint directory (see :func:`matchmart.session.reuse`).
+partition. Instead the rows are cut into ranges of the order key, balanced by
+Spark's own sampling, and stored with the number of their range. Each range is
+numbered on its own, and a running total of the range sizes - a table with one
+row per range - gives each range its offset. Sizes and numbers are read from the
+one stored copy, so they always agree.
 
 The numbering depends only on the data, never on partitioning or input order.
 """
@@ -20,15 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.session import reuse
+from matchmart.session import stored
 
 ColumnLike = str | Column
 
 
-def _cols(cs: Sequence[ColumnLike]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cs]
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``on`` where null keys match null keys; keys appear once."""
     renamed = right.withColumnsRenamed({c: f"_r_{c}" for c in on})
@@ -36,69 +29,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in on])
 
 
-def sequence_ids(
-    df: DataFrame,
-    order_by: Sequence[ColumnLike],
-    bucket_by: Sequence[Column],
-    id_col: str,
-    start: int = 1,
-) -> DataFrame:
+def sequence_ids(df: DataFrame, order_by: Sequence[ColumnLike], id_col: str, start: int = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order, without gaps.
 
-    ``order_by`` must be a unique, total order of the rows (ascending, nulls
-    first). ``bucket_by`` must be monotone in that order.
-    """
-    bnames = [f"_bucket{i}" for i in range(len(bucket_by))]
-    rows = reuse(df).withColumns(dict(zip(bnames, bucket_by)))
-    sizes = rows.groupBy(*bnames).agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *bnames, F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset")
-    )
-    within = Window.partitionBy(*bnames).orderBy(*_cols(order_by))
-    numbered = rows.withColumn("_n", F.row_number().over(within))
-    return (
-        join_null_safe(numbered, offsets, bnames)
-        .withColumn(id_col, (F.col("_offset") + F.col("_n") - 1 + start).cast("bigint"))
-        .drop(*bnames, "_offset", "_n")
-    )
-
-
-def name_buckets(name: ColumnLike, letters: int = 2) -> list[Column]:
-    """Order-preserving buckets for text: its first ``letters`` characters.
-
-    Strings compare by code point, and a prefix of a string never sorts after
-    the string, so the prefix is monotone in the name's order. Null names
-    share the first bucket with the empty name.
-    """
-    c = F.col(name) if isinstance(name, str) else name
-    return [F.coalesce(F.substring(c, 1, letters), F.lit(""))]
-
-
-def rank_within(
-    df: DataFrame,
-    group_by: Sequence[str],
-    order_col: str,
-    bucket: Column,
-    rank_col: str,
-) -> DataFrame:
-    """Dense rank of ``order_col`` within each group, from 1, without gaps.
-
-    Expects distinct ``(group_by, order_col)`` rows. A group that holds a large
-    share of the rows is split over its buckets (``bucket`` must be monotone in
-    ``order_col``), so no single window partition receives the whole group.
+    ``order_by`` must be a unique, total order of the rows (ascending with nulls
+    first, unless a column says otherwise).
     """
-    rows = reuse(df).withColumn("_bucket", bucket)
-    sizes = rows.groupBy(*group_by, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    running = (Window.partitionBy(*group_by).orderBy("_bucket")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(
-        *group_by, "_bucket", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset")
-    )
-    within = Window.partitionBy(*group_by, "_bucket").orderBy(order_col)
-    return (
-        join_null_safe(rows.withColumn("_n", F.row_number().over(within)),
-                       offsets, [*group_by, "_bucket"])
-        .withColumn(rank_col, (F.col("_offset") + F.col("_n")).cast("int"))
-        .drop("_bucket", "_offset", "_n")
-    )
+    rows = stored(df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    running = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(*order_by)
+    return (rows.withColumn("_n", F.row_number().over(within)).join(offsets, "_range")
+            .withColumn(id_col, (F.col("_offset") + F.col("_n") - 1 + start).cast("bigint"))
+            .drop("_range", "_offset", "_n"))

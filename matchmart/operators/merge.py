@@ -93,7 +93,8 @@ class CurrentTable:
             target = f"{name}/batch={batch_id}"
             if not self.store.exists(target):
                 self.store.write(derive(staged, self._stored_months(staged)), target)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A month's rows meet in one task, or in several if they are many.
+        (staged.hint("rebalance", F.col(MONTH)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(self.store.path("current")))
         if not self.store.exists("ready"):
             self.store.write(self.spark.createDataFrame([], "ready boolean"), "ready")

@@ -57,13 +57,10 @@ def match_row_history(matches: DataFrame) -> DataFrame:
     ``is_current`` marks versions with no successor. The history only grows:
     adding an older delivery renumbers versions but never loses one.
     """
-    versions = valid_rows(matches, MATCH_FEED).dropDuplicates()
-    loads = versions.select(*KEY, "Loaded").distinct()
-    order = Window.partitionBy(*KEY).orderBy("Loaded")
-    spans = loads.select(*KEY, "Loaded",
-                         F.row_number().over(order).alias("version"),
-                         F.lead("Loaded").over(order).alias("valid_to"))
-    return (versions.join(spans, [*KEY, "Loaded"])
+    versions = valid_rows(matches, MATCH_FEED).repartition(*KEY).dropDuplicates()
+    order = Window.partitionBy(*KEY).orderBy(F.unix_micros("Loaded"))
+    later = order.rangeBetween(1, Window.unboundedFollowing)
+    return (versions.withColumns({"version": F.dense_rank().over(order), "valid_to": F.min("Loaded").over(later)})
             .select(*columns(MATCH_FEED), "MatchDate", "version", "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))
 
@@ -75,7 +72,7 @@ def match_row_history_job(spark: SparkSession, folder: str) -> DataFrame:
 def row_ids(current_matches: DataFrame) -> DataFrame:
     """Current match rows numbered from 0 by date, then Club by code point."""
     rows = current_matches.select("Club", "MatchDate")
-    return sequence_ids(rows, ["MatchDate", "Club"], [F.col("MatchDate")], "row_id", start=0)
+    return sequence_ids(rows, ["MatchDate", "Club"], "row_id", start=0)
 
 
 def row_ids_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,11 +83,10 @@ def dense_rank_global(current_matches: DataFrame) -> DataFrame:
     """Each current match row with its match day's number: distinct dates
     numbered 1, 2, ... in order, rows on one date sharing the number.
 
-    Distinct dates are numbered with the bucketed numbering (bucket = year)
-    and joined back, so no window sees every row.
+    Distinct dates are numbered and joined back, so no window sees every row.
     """
     days = current_matches.select("MatchDate").distinct()
-    numbered = sequence_ids(days, ["MatchDate"], [F.year("MatchDate")], "day_number")
+    numbered = sequence_ids(days, ["MatchDate"], "day_number")
     return current_matches.select("Club", "MatchDate").join(numbered, "MatchDate").select(
         "Club", "MatchDate", "day_number")
 

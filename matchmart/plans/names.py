@@ -9,12 +9,11 @@ number of names, not the number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.dates import normalize_date, parse_feed_date
 from matchmart.functions.names import full_name, full_name_strict, name_key
-from matchmart.operators.keys import rank_within
 from matchmart.plans.star import current_feed
 from matchmart.schemas import FEEDS, MATCH_FEED, PLAYER_APPS
 from matchmart.sources.feeds import read_feed
@@ -102,12 +101,12 @@ def parse_feed_dates_job(spark: SparkSession, folder: str) -> DataFrame:
 def rank_dates_within_player(current_players: DataFrame) -> DataFrame:
     """Each name's distinct match dates numbered 1, 2, ... in date order.
 
-    A name that holds a large share of all rows is split by year, so no
-    window partition holds more than one name-year of dates.
+    Repeated dates go first, so even a name that holds a large share of all
+    rows brings no more than one row per match day to its window.
     """
     dates = current_players.select(full_name().alias("fullname"), "MatchDate").distinct()
-    ranked = rank_within(dates, ["fullname"], "MatchDate", F.year("MatchDate"), "date_rank")
-    return ranked.select("fullname", "MatchDate", "date_rank")
+    order = Window.partitionBy("fullname").orderBy("MatchDate")
+    return dates.withColumn("date_rank", F.row_number().over(order))
 
 
 def rank_dates_within_player_job(spark: SparkSession, folder: str) -> DataFrame:

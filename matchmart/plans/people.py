@@ -1,19 +1,19 @@
 """Person-level analytics: resolving names into persons and playing roles.
 
 Identity. The feeds identify a person only by name, so namesakes merge and
-spelling variants split. ``player_identity_resolution`` rebuilds persons in
-two steps:
-
-* variants: names with the same folded key (Unicode NFC, lower case, spaces
-  normalised) are one name;
-* namesakes: a name's stints - its appearances for one club, from first to
-  last match - that overlap in time cannot be one person. Stints are taken in
-  order of their first match and each joins the person whose latest stint
-  ended before it starts (the one that ended most recently), else starts a
-  new person. This interval-partitioning rule runs in pandas over partitions
-  hashed and sorted by folded name, one Python pass per partition; its input
-  is one row per (name, club), so even a name carried by many players stays
-  small.
+spelling variants split. ``player_identity_resolution`` rebuilds persons:
+
+* names with the same folded key (Unicode NFC, lower case, spaces normalised)
+  that play in the same line are one name; where it stands several times in one
+  club's match, it stands for that many persons;
+* a stint is such a name's time at one club, and ends when the name is missing
+  for more than a season;
+* a stint follows another if, of all the name's stints, only one ended in that
+  year and only one began in the year of the move. Where several did, nobody can
+  tell who went where, and they stay apart.
+
+No step gathers a name's clubs in one task: stints are formed club by club, moves
+are found from counts, and persons by following moves back.
 
 Roles. ``player_role_clusters`` groups all names with minutes by their
 per-90-minute profile, with k-means over
@@ -22,108 +22,92 @@ standardised features (Spark ML).
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.names import full_name, name_key
-from matchmart.operators.current import current_appearance_rows
 from matchmart.plans.star import current_feed
 from matchmart.schemas import KEEPER_APPS, PLAYER_APPS
 from matchmart.session import reuse
-from matchmart.sources.feeds import read_feed
-
-_STINT_SCHEMA = ("name_key string, fullname string, Club string, first_date date, "
-                 "last_date date, appearances long, person int")
-
-
-_ORDER = ["name_key", "first_date", "last_date", "Club", "fullname"]
-
 
-def _assign_persons(stints: pd.DataFrame) -> pd.DataFrame:
-    """Interval partitioning of stints into persons, name by name.
-
-    Rows are sorted by folded name, then first and last date; within a name
-    each stint joins the free person (latest stint ended before this one
-    starts) whose stint ended last, else opens a new person.
-    """
-    stints = stints.sort_values(_ORDER).reset_index(drop=True)
-    keys = stints["name_key"].to_numpy()
-    firsts = stints["first_date"].to_numpy()
-    lasts = stints["last_date"].to_numpy()
-    persons = np.zeros(len(stints), dtype=np.int32)
-    ends: list = []
-    previous = None
-    for i in range(len(stints)):
-        if keys[i] != previous:
-            ends, previous = [], keys[i]
-        free = [p for p, end in enumerate(ends) if end < firsts[i]]
-        if free:
-            chosen = max(free, key=lambda p: (ends[p], -p))
-            ends[chosen] = lasts[i]
-        else:
-            chosen = len(ends)
-            ends.append(lasts[i])
-        persons[i] = chosen
-    return stints.assign(person=persons)
-
-
-def _assign_sorted(batches):
-    """Persons for every folded name of a partition sorted by name.
-
-    A name's rows are contiguous but may straddle Arrow batches, so the last
-    name of each batch is carried into the next one.
-    """
-    carry = None
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        last = pdf["name_key"].iloc[-1]
-        carry = pdf[pdf["name_key"] == last]
-        done = pdf[pdf["name_key"] != last]
-        if len(done):
-            yield _assign_persons(done)
-    if carry is not None and len(carry):
-        yield _assign_persons(carry)
-
-
-def player_stints(current_apps: DataFrame) -> DataFrame:
-    """One row per (fullname, Club): first and last match and appearances."""
-    return (current_apps.withColumn("fullname", full_name())
-            .groupBy("fullname", "Club")
+#: Days without a match after which a name has left its club.
+ABSENCE = 400
+#: Years after the one in which a stint ended that its successor may begin in.
+MOVE_YEARS = 2
+NAME = ["name_key", "Line"]
+
+
+def named_appearances(current_apps: DataFrame) -> DataFrame:
+    """Appearances with their folded name, and with ``place`` to tell apart
+    namesakes in one match. Current rows are already partitioned by match."""
+    rows = current_apps.select("Club", "MatchDate", F.coalesce("Line", F.lit("")).alias("Line"),
+                               full_name().alias("fullname"))
+    namesakes = Window.partitionBy("Club", "MatchDate", *NAME).orderBy("fullname")
+    return rows.withColumn("name_key", name_key("fullname")).withColumn("place", F.row_number().over(namesakes))
+
+
+def player_stints(appearances: DataFrame) -> DataFrame:
+    """One row per stint: its dates, appearances and the spellings used."""
+    at_club = [*NAME, "Club", "place"]
+    matches = (appearances.repartition(*at_club).groupBy(*at_club, "MatchDate")
+               .agg(F.collect_set("fullname").alias("spellings")))
+    order = Window.partitionBy(*at_club).orderBy("MatchDate")
+    back = F.datediff("MatchDate", F.lag("MatchDate").over(order)) > ABSENCE
+    return (matches.withColumn("_back", back).withColumn("_stint", F.count_if("_back").over(order))
+            .groupBy(*at_club, "_stint")
             .agg(F.min("MatchDate").alias("first_date"), F.max("MatchDate").alias("last_date"),
-                 F.count(F.lit(1)).alias("appearances")))
-
-
-def player_identity_resolution(current_apps: DataFrame) -> DataFrame:
-    """Each (fullname text, Club) stint with the person it belongs to.
-
-    ``person`` is the folded name and the person's ordinal within it
-    (``"ilo varenko#2"``): stable for the same feeds, and computed without a
-    global numbering pass.
+                 F.count(F.lit(1)).alias("appearances"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("spellings")))).alias("spellings"))
+            .withColumn("stint", F.concat_ws("|", *NAME, "Club", "place", "first_date"))
+            .drop("_stint"))
+
+
+def find_moves(stints: DataFrame) -> DataFrame:
+    """(stint, first): each stint that follows another, and that other one."""
+    def only_one(date: str, alias: str) -> DataFrame:
+        return (stints.groupBy(*NAME, F.year(date).alias("year"))
+                .agg(F.count(F.lit(1)).alias("_n"), F.max(date).alias(date), F.max("stint").alias(alias))
+                .where("_n = 1").drop("_n"))
+
+    left = only_one("last_date", "first").withColumn(
+        "year", F.explode(F.sequence("year", F.col("year") + MOVE_YEARS)))
+    pairs = left.join(only_one("first_date", "stint"), [*NAME, "year"]).where("first_date > last_date")
+    return (pairs.withColumn("_next", F.min("first_date").over(Window.partitionBy("first")))
+            .withColumn("_latest", F.max("last_date").over(Window.partitionBy("stint")))
+            .where("first_date = _next and last_date = _latest").select("stint", "first"))
+
+
+def follow_back(moves: DataFrame) -> DataFrame:
+    """(stint, first) with the first stint of the whole chain of moves. Each pass
+    doubles the distance covered, so a long career takes a few passes."""
+    moves = reuse(moves)
+    while True:
+        earlier = moves.select(F.col("stint").alias("first"), F.col("first").alias("_before"))
+        further = reuse(moves.join(earlier, "first", "left")
+                        .select("stint", F.coalesce("_before", "first").alias("first"), "_before"))
+        moves = further.drop("_before")
+        if further.where("_before is not null").isEmpty():
+            return moves
+
+
+def player_identity_resolution(current_players: DataFrame, current_keepers: DataFrame) -> DataFrame:
+    """Every stint with the person it belongs to.
+
+    ``person`` names the person's first stint, so it is the same for the same
+    feeds. A goalkeeper's match counts once, though both feeds list it.
     """
-    stints = player_stints(current_apps)
-    names = stints.select("fullname").distinct().withColumn("name_key", name_key("fullname"))
-    keyed = stints.join(names, "fullname").select(
-        "name_key", "fullname", "Club", "first_date", "last_date", "appearances")
-    persons = (keyed.repartition("name_key").sortWithinPartitions("name_key")
-               .mapInPandas(_assign_sorted, _STINT_SCHEMA))
-    person = F.concat_ws("#", "name_key", (F.col("person") + 1).cast("string"))
-    return persons.select(person.alias("person"), "name_key", "fullname", "Club", "first_date",
-                          "last_date", "appearances")
+    keepers = current_keepers.withColumn("Line", F.lit("GK"))
+    stints = reuse(player_stints(named_appearances(current_players).unionByName(named_appearances(keepers))))
+    return (stints.join(follow_back(find_moves(stints)), "stint", "left")
+            .select(F.coalesce("first", "stint").alias("person"), *NAME, "spellings", "Club", "first_date",
+                    "last_date", "appearances"))
 
 
 def player_identity_resolution_job(spark: SparkSession, folder: str) -> DataFrame:
-    players = current_feed(spark, folder, PLAYER_APPS)
-    keepers = current_appearance_rows(read_feed(spark, folder, KEEPER_APPS), KEEPER_APPS)
-    common = ["Club", "LastName", "FirstName", "MatchDate"]
-    return player_identity_resolution(players.select(*common).unionByName(keepers.select(*common)))
+    return player_identity_resolution(current_feed(spark, folder, PLAYER_APPS), current_feed(spark, folder, KEEPER_APPS))
 
 
 # ------------------------------------------------------------------- roles

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.names import full_name
 from matchmart.functions.results import goal_diff, played, points, record_aggs, result
-from matchmart.operators.keys import name_buckets, rank_within, sequence_ids
+from matchmart.operators.keys import join_null_safe, sequence_ids
 from matchmart.operators.runs import lag_of, longest_per_group, number_runs
-from matchmart.operators.topk import top_k_with_ties
 from matchmart.plans.star import current_feed, dim_match
 from matchmart.session import reuse
 from matchmart.schemas import KEEPER_APPS, MATCH_FEED, PLAYER_APPS
@@ -69,14 +68,19 @@ def season_trends(current_matches: DataFrame) -> DataFrame:
 
 
 def league_table(current_matches: DataFrame) -> DataFrame:
-    """Clubs ranked within each season by points, goal difference, goals."""
+    """Clubs ranked within each season by points, goal difference, goals.
+
+    All rows are numbered in one order, season by season, and each position is
+    counted from its season's first number, so no task ranks a whole season.
+    """
     rec = _club_season_record(current_matches).withColumn(
         "goal_diff", (F.col("goals_for") - F.col("goals_against")).cast("bigint"))
-    order = Window.partitionBy("Season").orderBy(
-        F.col("points").desc(), F.col("goal_diff").desc(), F.col("goals_for").desc(), F.col("Club"))
-    return rec.withColumn("position", F.row_number().over(order)).select(
+    order = [F.col("Season"), F.desc("points"), F.desc("goal_diff"), F.desc("goals_for"), F.col("Club")]
+    numbered = sequence_ids(rec, order, "_place")
+    firsts = numbered.groupBy("Season").agg(F.min("_place").alias("_first"))
+    return join_null_safe(numbered, firsts, ["Season"]).select(
         "Season", "Club", "played", "won", "drawn", "lost", "goals_for", "goals_against",
-        "goal_diff", "points", "position")
+        "goal_diff", "points", (F.col("_place") - F.col("_first") + 1).cast("int").alias("position"))
 
 
 def head_to_head(current_matches: DataFrame) -> DataFrame:
@@ -168,7 +172,7 @@ def with_person_ids(totals: DataFrame, id_col: str) -> DataFrame:
     """
     totals = reuse(totals)
     names = totals.select("fullname").distinct()
-    ids = sequence_ids(names, ["fullname"], name_buckets("fullname"), id_col)
+    ids = sequence_ids(names, ["fullname"], id_col)
     return totals.join(ids, "fullname")
 
 
@@ -231,12 +235,19 @@ def _named(apps: DataFrame) -> DataFrame:
     return apps.withColumn("fullname", full_name())
 
 
+def _leaders(totals: DataFrame, value: str, k: int) -> DataFrame:
+    """Rows ranked up to ``k`` in their season. Spark cuts each task's rows to
+    that rank before the shuffle."""
+    order = Window.partitionBy("Season").orderBy(F.desc(value))
+    return totals.withColumn("rank", F.rank().over(order)).filter(F.col("rank") <= k)
+
+
 def top_scorers(current_players: DataFrame, current_matches: DataFrame, k: int = 10) -> DataFrame:
     """The k leading scorers of each season, everyone tied at the cut kept."""
     goals = (_named(with_season(current_players, current_matches))
              .groupBy("Season", "fullname").agg(_sum("G", "goals"))
              .filter(F.col("goals") > 0))
-    top = top_k_with_ties(goals, ["Season"], "goals", k, ["fullname"])
+    top = _leaders(goals, "goals", k)
     return top.select("Season", "fullname", "goals", F.col("rank").cast("int"))
 
 
@@ -250,7 +261,7 @@ def per90_leaderboard(current_players: DataFrame, current_matches: DataFrame,
         (F.coalesce(F.sum("G"), F.lit(0)) + F.coalesce(F.sum("A"), F.lit(0))).cast("bigint").alias("ga"),
     ).filter(F.col("minutes") >= min_minutes)
     scored = totals.withColumn("ga_per90", 90.0 * F.col("ga") / F.col("minutes"))
-    top = top_k_with_ties(scored, ["Season"], "ga_per90", k, ["fullname"])
+    top = _leaders(scored, "ga_per90", k)
     return top.select("Season", "fullname", "minutes", "ga", "ga_per90", F.col("rank").cast("int"))
 
 
@@ -338,7 +349,7 @@ def consecutive_start_streaks(current_players: DataFrame) -> DataFrame:
     """Per club and name, the longest run of the club's consecutive match
     dates that the name started."""
     club_dates = current_players.select("Club", "MatchDate").distinct()
-    indexed = rank_within(club_dates, ["Club"], "MatchDate", F.year("MatchDate"), "_idx")
+    indexed = club_dates.withColumn("_idx", F.row_number().over(Window.partitionBy("Club").orderBy("MatchDate")))
     starts = (_named(current_players).filter(F.col("Start") == 1)
               .select("Club", "fullname", "MatchDate").distinct()
               .join(indexed, ["Club", "MatchDate"]))

@@ -1,8 +1,8 @@
 """Star-schema builders: match, player, goalkeeper and calendar dimensions,
 the two appearance facts, and the wide variants of both.
 
-Every builder takes DataFrames and returns a DataFrame; none reads, writes or
-collects. The ``*_job`` functions at the bottom read a folder of feeds and run
+Every builder takes DataFrames and returns a DataFrame. Those that number rows
+store these once under the checkpoint directory; none collects. The ``*_job`` functions at the bottom read a folder of feeds and run
 one builder end to end.
 
 Identity rules:
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from matchmart.functions.dates import calendar_parts, normalize_date
 from matchmart.functions.names import full_name
 from matchmart.operators.current import current_appearance_rows, current_match_rows
-from matchmart.operators.keys import name_buckets, sequence_ids
+from matchmart.operators.keys import sequence_ids
 from matchmart.schemas import (
     KEEPER_APPS,
     KEEPER_MEASURES,
@@ -72,17 +72,10 @@ def dim_match(current_matches: DataFrame) -> DataFrame:
     """One row per current match row with MatchID and FormattedDate.
 
     The feed's columns are kept except Loaded; Date becomes the parsed date.
-    Numbering is bucketed by day and the club's first letter, so no task holds
-    more than one day's clubs with that letter.
     """
     cols = [c for c in columns(MATCH_FEED) if c not in ("Date", "Loaded")]
     rows = current_matches.select(*cols, F.col("MatchDate").alias("Date"))
-    numbered = sequence_ids(
-        rows,
-        order_by=["Date", "Club"],
-        bucket_by=[F.col("Date"), *name_buckets("Club", 1)],
-        id_col="MatchID",
-    )
+    numbered = sequence_ids(rows, ["Date", "Club"], "MatchID")
     ordered = [c for c in columns(MATCH_FEED) if c != "Loaded"]
     return numbered.select(*ordered, "MatchID", normalize_date("Date").alias("FormattedDate"))
 
@@ -127,7 +120,7 @@ def dim_person(current_apps: DataFrame, spec: AppearanceSpec) -> DataFrame:
                   .groupBy("fullname").agg(F.max_by("Pos", "MatchDate").alias("Pos")))
         people = people.join(latest, people["fullname"].eqNullSafe(latest["fullname"])).select(
             "LastName", "FirstName", "Pos", people["fullname"])
-    return sequence_ids(people, ["fullname"], name_buckets("fullname"), spec.id_col)
+    return sequence_ids(people, ["fullname"], spec.id_col)
 
 
 def dim_player(current_players: DataFrame) -> DataFrame:
@@ -211,29 +204,21 @@ def keyed_appearances(current_apps: DataFrame, people: DataFrame, spec: Appearan
     )
 
 
-def person_rows(current_apps: DataFrame, people: DataFrame, spec: AppearanceSpec) -> DataFrame:
-    """Current appearances with FormattedDate and the person id, without the
-    match measures: the appearance side of :func:`fact_all_matches`."""
-    ids = people.select("fullname", spec.id_col)
-    return (with_fullname(current_apps).join(ids, "fullname", "left")
-            .select(normalize_date("MatchDate").alias("FormattedDate"), *spec.fact_cols, spec.id_col))
-
-
-def fact_all_matches(matches: DataFrame, fact: DataFrame, spec: AppearanceSpec) -> DataFrame:
+def fact_all_matches(
+    matches: DataFrame, current_apps: DataFrame, people: DataFrame, spec: AppearanceSpec
+) -> DataFrame:
     """Every match expanded to its appearances; a match with none gives one
     row of nulls. Appearances without a match are left out.
 
-    ``fact`` is the appearance fact, or :func:`person_rows` (its columns
-    without the match measures, which come from ``matches`` here anyway).
+    Matches are joined first, while the current rows still have that
+    partitioning, so the appearances move once, to meet the person ids.
     """
-    person_cols = [c for c in fact.columns
-                   if c not in ("FormattedDate", "Club", *MATCH_MEASURES, "MatchID")]
-    m = matches.select("MatchID", "Club", "FormattedDate", *MATCH_MEASURES)
-    f = fact.select("Club", "FormattedDate", *person_cols)
-    joined = m.join(f, ["Club", "FormattedDate"], "left")
-    if spec is PLAYERS:
-        person_cols = [spec.id_col] + [c for c in person_cols if c != spec.id_col]
-    return joined.select("MatchID", "Club", "FormattedDate", *MATCH_MEASURES, *person_cols)
+    person_cols = [c for c in spec.fact_cols if c != "Club"]
+    apps = with_fullname(current_apps).select("Club", "MatchDate", "fullname", *person_cols)
+    games = matches.select("MatchID", "Club", F.col("Date").alias("MatchDate"), "FormattedDate", *MATCH_MEASURES)
+    keyed = games.join(apps, ["Club", "MatchDate"], "left").join(people.select("fullname", spec.id_col), "fullname", "left")
+    last = [spec.id_col, *person_cols] if spec is PLAYERS else [*person_cols, spec.id_col]
+    return keyed.select("MatchID", "Club", "FormattedDate", *MATCH_MEASURES, *last)
 
 
 # --------------------------------------------------------------------- jobs
@@ -299,7 +284,7 @@ def keyed_keeper_appearances_job(spark: SparkSession, folder: str) -> DataFrame:
 def _all_matches_job(spark: SparkSession, folder: str, spec: AppearanceSpec) -> DataFrame:
     matches = dim_match(current_feed(spark, folder, MATCH_FEED))
     apps = current_feed(spark, folder, spec.feed)
-    return fact_all_matches(matches, person_rows(apps, dim_person(apps, spec), spec), spec)
+    return fact_all_matches(matches, apps, dim_person(apps, spec), spec)
 
 
 def fact_player_all_matches_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,20 +28,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/matchmart/{job}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to a fresh folder under the checkpoint directory, and
+    read from there."""
+    path = run_folder(df.sparkSession, "reuse")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back, when it feeds two branches.
 
-    A plan that reads one reduced table twice (a global numbering needs its
-    input's bucket sizes before it can number) would otherwise compute that
+    A plan that reads one reduced table twice would otherwise compute that
     table twice from the raw feed. When the session names a checkpoint
     directory, the table is written once as Parquet to a fresh folder there -
     lineage cut, safe against lost executors - and both branches read it.
     (An RDD checkpoint would compute the plan twice: once to count, once to
     write.) Without a checkpoint directory, Spark recomputes it.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        return df
-    path = run_folder(spark, "reuse")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return stored(df) if df.sparkSession.sparkContext.getCheckpointDir() else df

@@ -3,7 +3,6 @@ model beats the base rates on later seasons; person queries behave."""
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -11,13 +10,11 @@ from pyspark.sql import functions as F
 from matchmart.functions.names import full_name
 from matchmart.plans.estimates import approx_distinct_players_per_season, approx_minutes_quantiles
 from matchmart.plans.model import match_features, match_outcome_model
-from matchmart.plans.people import _assign_persons, player_role_clusters
+from matchmart.plans.people import player_role_clusters
 from matchmart.plans.reports import with_season
 from matchmart.plans.star import current_feed
 from tests.conftest import data_dir
 
-import pandas as pd
-
 
 def test_distinct_estimate_within_five_percent(spark):
     folder = data_dir("sf0.01")
@@ -62,21 +59,6 @@ def test_outcome_model_beats_base_rates(spark):
     assert all(abs(r.p_win + r.p_draw + r.p_loss - 1) < 1e-6 for r in joined)
 
 
-def test_overlapping_stints_are_different_persons():
-    d = dt.date
-    stints = pd.DataFrame({
-        "name_key": ["ilo varenko"] * 4 + ["solo"],
-        "fullname": ["Ilo Varenko"] * 4 + ["Solo"],
-        "Club": ["A", "B", "C", "D", "A"],
-        "first_date": [d(2001, 1, 1), d(2002, 1, 1), d(2003, 6, 1), d(2006, 1, 1), d(2001, 1, 1)],
-        "last_date": [d(2003, 1, 1), d(2005, 1, 1), d(2007, 1, 1), d(2008, 1, 1), d(2002, 1, 1)],
-        "appearances": [10, 10, 10, 10, 1],
-    })
-    got = _assign_persons(stints).set_index("Club")["person"].to_dict()
-    # A and B overlap; C starts after A ends; D starts after B ends but overlaps C.
-    assert got == {"A": 0, "B": 1, "C": 0, "D": 1}
-
-
 def test_role_clusters_cover_every_name_with_minutes(spark):
     players = current_feed(spark, data_dir("sf0.01"), "player_apps")
     rows = player_role_clusters(players, k=4).collect()

@@ -1,5 +1,5 @@
-"""Distributed numbering and ranking agree with the single-partition
-definitions, whatever the partitioning, including a hot group."""
+"""Distributed numbering agrees with the single-partition definition, whatever
+the partitioning."""
 
 from __future__ import annotations
 
@@ -10,8 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from matchmart.operators.keys import name_buckets, rank_within, sequence_ids
-from matchmart.operators.topk import top_k_with_ties
+from matchmart.operators.keys import sequence_ids
 
 
 def _rows(n=400, seed=3):
@@ -27,35 +26,12 @@ def _rows(n=400, seed=3):
 @pytest.mark.parametrize("parts", [1, 4, 17])
 def test_sequence_ids_equal_global_row_number(spark, parts):
     df = spark.createDataFrame(_rows(), "d date, name string").repartition(parts)
-    got = sequence_ids(df, ["d", "name"], [F.col("d"), *name_buckets("name", 1)], "id", start=1)
+    got = sequence_ids(df, ["d", "name"], "id")
     expected = df.withColumn("id", F.row_number().over(Window.orderBy("d", "name")).cast("bigint"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_sequence_ids_with_null_names_and_zero_start(spark):
     df = spark.createDataFrame([(None,), ("",), ("b",), ("a",)], "name string")
-    got = {r["name"]: r["id"] for r in sequence_ids(df, ["name"], name_buckets("name"), "id", 0).collect()}
+    got = {r["name"]: r["id"] for r in sequence_ids(df, ["name"], "id", 0).collect()}
     assert got == {None: 0, "": 1, "a": 2, "b": 3}
-
-
-def test_rank_within_equals_dense_rank_with_a_hot_group(spark):
-    rnd = random.Random(5)
-    rows = {("hot", dt.date(2000, 1, 1) + dt.timedelta(days=rnd.randrange(3000))) for _ in range(2000)}
-    rows |= {(f"p{i}", dt.date(2001, 1, 1) + dt.timedelta(days=rnd.randrange(900)))
-             for i in range(50) for _ in range(5)}
-    df = spark.createDataFrame(sorted(rows), "who string, d date").repartition(7)
-    got = rank_within(df, ["who"], "d", F.year("d"), "r")
-    expected = df.withColumn("r", F.dense_rank().over(Window.partitionBy("who").orderBy("d")))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-
-
-def test_top_k_keeps_everyone_tied_at_the_cut(spark):
-    rnd = random.Random(9)
-    rows = [(s, f"n{i}", rnd.choice([0, 1, 1, 2, 2, 2, 3, 5, 8, None]))
-            for s in ("a", "b") for i in range(300)]
-    df = spark.createDataFrame(rows, "season string, name string, goals int")
-    got = top_k_with_ties(df, ["season"], "goals", 10, ["name"], salt=8)
-    w = Window.partitionBy("season").orderBy(F.col("goals").desc())
-    expected = (df.filter(F.col("goals").isNotNull()).withColumn("rank", F.rank().over(w))
-                .filter("rank <= 10"))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

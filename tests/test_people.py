@@ -1,61 +1,69 @@
-"""Person resolution gives the same persons whatever the Arrow batch size,
-including names whose stints straddle batches."""
+"""Names resolved into persons, on careers made up for the test."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
+import pytest
 
 from matchmart.operators.current import current_appearance_rows
-from matchmart.plans.people import _assign_persons, player_identity_resolution, player_stints
+from matchmart.plans.people import player_identity_resolution
 from tests.conftest import feed_rows, utc
 
 
-def _apps(spark):
+@pytest.fixture(scope="module")
+def persons(spark):
     rows = []
-    # Made-up careers: one name at three clubs (two overlapping), variants of
-    # another name in case and spacing, and single-club names.
-    plan = [("Ilo", "Varenko", "A", 2001, 2004), ("Ilo", "Varenko", "B", 2003, 2006),
-            ("Ilo", "Varenko", "C", 2005, 2008), ("ilo", "VARENKO", "D", 2009, 2010),
-            ("Ana", "Sol", "A", 2001, 2002), ("Ana ", "Sol", "E", 2003, 2004),
-            ("Bo", "Lind", "F", 2001, 2010)]
-    for first, last, club, y0, y1 in plan:
-        for year in (y0, y1):
-            rows.append({"Club": club, "LastName": last, "FirstName": first,
-                         "Date": f"3/1/{year}", "Start": 1, "Loaded": utc(year, 3, 2)})
-    return current_appearance_rows(feed_rows(spark, "player_apps", rows), "player_apps")
-
-
-def test_persons_do_not_depend_on_batch_size(spark):
-    apps = _apps(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
-    try:
-        small = sorted(map(tuple, player_identity_resolution(apps).collect()))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    large = sorted(map(tuple, player_identity_resolution(apps).collect()))
-    assert small == large
-    person = {(r.fullname, r.Club): r.person
-              for r in player_identity_resolution(apps).collect()}
-    # A and B overlap, so two persons; C starts after A ends and joins A;
-    # the case variant at D starts after both and joins the latest ended.
-    assert person[("Ilo Varenko", "A")] != person[("Ilo Varenko", "B")]
-    assert person[("Ilo Varenko", "C")] == person[("Ilo Varenko", "A")]
-    assert person[("ilo VARENKO", "D")] == person[("Ilo Varenko", "C")]
-    # The trailing-space variant at E follows A's stint: one person.
-    assert person[("Ana  Sol", "E")] == person[("Ana Sol", "A")] == "ana sol#1"
-    assert person[("Bo Lind", "F")] == "bo lind#1"
-    stints = player_stints(apps).toPandas()
-    assert len(large) == len(stints)
-
-
-def test_assignment_matches_per_name_rule():
-    d = dt.date
-    frame = pd.DataFrame({
-        "name_key": ["x", "x", "y"], "fullname": ["X", "X", "Y"], "Club": ["A", "B", "A"],
-        "first_date": [d(2001, 1, 1), d(2001, 6, 1), d(2001, 1, 1)],
-        "last_date": [d(2002, 1, 1), d(2003, 1, 1), d(2002, 1, 1)],
-        "appearances": [1, 1, 1]})
-    got = _assign_persons(frame)
-    assert got.set_index(["name_key", "Club"])["person"].to_dict() == {("x", "A"): 0, ("x", "B"): 1, ("y", "A"): 0}
+
+    def play(first, last, club, *years, line="MF", month=3, **more):
+        rows.extend({"Club": club, "LastName": last, "FirstName": first, "Date": f"{month}/1/{year}", "Line": line,
+                     "Start": 1, "Loaded": utc(year, month, 2), **more} for year in years)
+
+    play("Ana", "Sol", "A", 2001, 2003)
+    play("ana ", "SOL", "A", 2002, 2004)             # a variant at the same club
+    play("Ana", "Sol", "B", 2005, 2006)              # then a move
+    play("Bo", "Lind", "A", 2001, 2002, Min=90)      # two namesakes in one match
+    play("Bo", "Lind", "A", 2001, 2002, Min=20)
+    play("Cai", "Orr", "A", 2001, 2002)              # leaves and returns
+    play("Cai", "Orr", "B", 2003, 2004)
+    play("Cai", "Orr", "A", 2005, 2006)
+    play("Di", "Ek", "A", 2001, 2002, line="GK")     # listed in both feeds
+    play("Ilo", "Varenko", "A", 2001, 2002, 2003)    # two careers that overlap throughout
+    play("Ilo", "Varenko", "B", 2002, 2003, 2004, 2005)
+    play("Ilo", "Varenko", "C", 2003, 2004, 2005, 2006, 2007, month=6)
+    play("Ilo", "Varenko", "D", 2006, 2007, 2008)
+    for club in "ABCDEFGH":                          # a name at every club, all changing at once
+        play("Jo", "Hot", club, 2001, 2002)
+        play("Jo", "Hot", club + "2", 2003, 2004)
+    keepers = [{k: v for k, v in row.items() if k != "Line"} for row in rows if row["Line"] == "GK"]
+    current = [current_appearance_rows(feed_rows(spark, feed, given), feed)
+               for feed, given in (("player_apps", rows), ("keeper_apps", keepers))]
+    found = {}
+    for row in player_identity_resolution(*current).collect():
+        found.setdefault(row.name_key, []).append(row)
+    return found
+
+
+def test_variants_at_one_club_are_one_person_who_moves_on(persons):
+    rows = {row.Club: row for row in persons["ana sol"]}
+    assert len(persons["ana sol"]) == 2 and rows["A"].person == rows["B"].person
+    assert rows["A"].appearances == 4 and rows["A"].spellings == ["Ana Sol", "ana  SOL"]
+
+
+def test_namesakes_in_one_match_are_two_persons(persons):
+    assert len({row.person for row in persons["bo lind"]}) == 2
+
+
+def test_a_player_who_returns_stays_one_person(persons):
+    assert len(persons["cai orr"]) == 3 and len({row.person for row in persons["cai orr"]}) == 1
+
+
+def test_overlapping_stints_are_different_persons(persons):
+    of = {row.Club: row.person for row in persons["ilo varenko"]}
+    assert of["A"] == of["C"] != of["B"] == of["D"]
+
+
+def test_both_feeds_of_a_goalkeeper_count_once(persons):
+    assert [row.appearances for row in persons["di ek"]] == [2]
+
+
+def test_moves_that_cannot_be_told_apart_are_not_guessed(persons):
+    assert len({row.person for row in persons["jo hot"]}) == 16

@@ -48,7 +48,7 @@ def test_keeper_fact_keeps_two_keepers_and_orphans(spark):
     fact = fact_goalkeeper(keepers, people, dims)
     rows = sorted((r.FormattedDate, r.GkID, r.MatchID) for r in fact.collect())
     assert rows == [("2020-01-04", 1, 1), ("2020-01-04", 2, 1), ("2020-02-01", 3, None)]
-    wide = fact_all_matches(dims, fact, KEEPERS).collect()
+    wide = fact_all_matches(dims, keepers, people, KEEPERS).collect()
     assert sorted((r.MatchID, r.GkID) for r in wide if r.GkID is not None) == [(1, 1), (1, 2)]
     assert [r.MatchID for r in wide if r.GkID is None] == [2]
 
