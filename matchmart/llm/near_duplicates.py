@@ -6,6 +6,8 @@ count, with the count deciding which events are seen. The earliest event in
 each register makes up the signature, so two signatures agree in a register
 with a chance equal to the weighted Jaccard similarity. Bands of registers
 propose pairs, and each proposed pair is verified on the multisets themselves.
+Texts that met the same text but ended in different groups are then compared
+with each other, so that no link between groups is left out.
 """
 
 from __future__ import annotations
@@ -32,8 +34,10 @@ AGREEMENT = 0.6
 ELECTIONS = 4
 #: Rows up to which a table of ids is broadcast rather than shuffled.
 BROADCAST_ROWS = 2_000_000
-#: Word runs whose events are drawn together.
+#: Word runs whose events are drawn, or whose texts are compared, together.
 TOGETHER = 500_000
+#: Texts in one part of a hub's members; two parts are compared in one go.
+PART = 128
 
 
 def word_runs(text: str) -> Column:
@@ -141,13 +145,13 @@ def _bounded(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def propose_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) to verify, from rows of (id, bands).
+def elect(signed: DataFrame) -> DataFrame:
+    """(id, hub, other): whom each text meets, from rows of (id, bands).
 
-    In each bucket every member meets the one that shares most buckets with
-    others - an original, rather than its copies - and members elected by hash
-    orders that differ between bands. So pairs grow with members, not with
-    their square.
+    In each bucket every member meets the hub, the one that shares most buckets
+    with others - an original, rather than its copies - and members elected by
+    hash orders that differ between bands. So meetings grow with members, not
+    with their square, and texts that share a bucket share a hub.
     """
     rows = signed.select("id", F.posexplode("bands").alias("band", "key"))
     sizes = rows.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
@@ -156,12 +160,75 @@ def propose_pairs(signed: DataFrame) -> DataFrame:
     members = reuse(shared.join(known, "id").select("band", "key", "id", "known"))
     order = F.xxhash64("id", F.col("band") % ELECTIONS)
     elected = members.groupBy("band", "key").agg(
-        F.max(F.struct("known", "id"))["id"].alias("best"), F.min(F.struct(order.alias("o"), F.col("id")))["id"].alias("other"))
-    met = members.join(elected, ["band", "key"]).select("id", F.explode(F.array("best", "other")).alias("with"))
-    return met.where(F.col("id") != F.col("with")).select(
+        F.max(F.struct("known", "id"))["id"].alias("hub"), F.min(F.struct(order.alias("o"), F.col("id")))["id"].alias("other"))
+    return members.join(elected, ["band", "key"]).select("id", "hub", "other").distinct()
+
+
+def propose_pairs(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) to verify, from rows of (id, hub, other)."""
+    both = met.select("id", F.explode(F.array("hub", "other")).alias("with"))
+    return both.where(F.col("id") != F.col("with")).select(
         F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct()
 
 
+def _across(texts: pa.Table) -> pa.Table:
+    """Links between the groups of ``texts``, as many as it takes to tie them."""
+    texts = texts.sort_by("id")
+    column = texts.column("runs").combine_chunks()
+    sizes = column.value_lengths().to_numpy().astype(np.int64)
+    ends = np.r_[0, np.cumsum(sizes)]
+    owner, runs = np.repeat(np.arange(len(sizes)), sizes), column.flatten().to_numpy()
+    runs = runs[np.lexsort((runs, owner))].view(np.uint64)
+    # The second use of a run in a text is a token of its own, and so on: sets then overlap as multisets do.
+    place = np.arange(len(runs))
+    first = np.r_[True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])][:len(runs)]
+    use = place - np.maximum.accumulate(np.where(first, place, 0))
+    tokens = np.unique(_mixed(runs + _mixed(use.astype(np.uint64))), return_inverse=True)[1]
+    groups = texts.column("group").to_numpy()
+    tied, links = groups.copy(), []
+    mark = np.zeros(len(runs), bool)
+    for i in range(len(sizes) - 1):
+        fits = (tied[i + 1:] != tied[i]) & (np.minimum(sizes[i + 1:], sizes[i]) >= SIMILARITY * np.maximum(sizes[i + 1:], sizes[i]))
+        if not fits.any():
+            continue
+        own = tokens[ends[i]:ends[i + 1]]
+        mark[own] = True
+        seen = np.r_[0, np.cumsum(mark[tokens[ends[i + 1]:]])]
+        mark[own] = False
+        shared = np.diff(seen[ends[i + 1:] - ends[i + 1]])
+        for j in i + 1 + np.flatnonzero(fits & (shared / np.maximum(sizes[i + 1:] + sizes[i] - shared, 1) >= SIMILARITY)):
+            if tied[i] != tied[j]:
+                links.append((i, j))
+                tied[tied == tied[j]] = tied[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    ids = texts.column("id").to_numpy()
+    return pa.table({"a": ids[a], "b": ids[b], "group_a": groups[a], "group_b": groups[b]})
+
+
+def links_across(met: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links (a, b, group_a, group_b) that tie groups (id, group) to each other.
+
+    The texts that met one hub are compared exactly wherever they lie in
+    different groups. Many texts are dealt into parts, and every two parts meet
+    in a task of their own.
+    """
+    members = met.where("id != hub").select("hub", "id").distinct().join(groups, "id", "left").withColumn(
+        "group", F.coalesce("group", "id"))
+    members = reuse(members)
+    split = reuse(members.groupBy("hub").agg(F.count("*").alias("size"), F.min("group").alias("_low"), F.max("group").alias("_high"))
+                  .where("_low != _high").select("hub", "size"))
+    members = reuse(members.join(_bounded(split), "hub"))
+    texts = (rows.join(_bounded(members.select("id").distinct()), "id").dropDuplicates(["id"])
+             .select("id", word_runs("text").alias("runs")))
+    parts = F.ceil(F.col("size") / PART).cast("int")
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
+    dealt = members.withColumn("parts", parts).withColumn("part", part).withColumn("with", F.explode(others)).select(
+        "id", "group", "hub", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("two"))
+    return dealt.join(texts, "id").groupBy("hub", "one", "two").applyInArrow(
+        _across, "a long, b long, group_a long, group_b long")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """(id, group) for every id in ``edges`` (a, b); the group is its least id.
 
@@ -200,7 +267,8 @@ def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     copies = signed.groupBy("digest").agg(F.min("id").alias("first"))
     leaders = reuse(signed.where("size > 0").join(copies, (signed.digest == copies.digest) & (signed.id == copies["first"]),
                                                   "left_semi").dropDuplicates(["id"]))
-    pairs = propose_pairs(leaders)
+    met = reuse(elect(leaders))
+    pairs = propose_pairs(met)
     signature = leaders.select("id", "signature")
     close = reuse(pairs.join(signature.toDF("a", "signature_a"), "a").join(signature.toDF("b", "signature_b"), "b")
                   .mapInArrow(_similar, "a long, b long"))
@@ -209,10 +277,14 @@ def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     links = reuse(close.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                   .select("a", "b", word_runs("text_a").alias("runs_a"), word_runs("text_b").alias("runs_b"))
                   .mapInArrow(_verified, "a long, b long"))
+    groups = reuse(connected(links))
+    across = reuse(links_across(met, groups, rows))
+    links = links.union(across.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
+    tied = connected(across.select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))).toDF("group_id", "tied")
     degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("links"))
-    groups = connected(links).withColumnRenamed("id", "first")
-    named = copies.join(groups, "first", "left").join(degree, "first", "left").select(
+    named = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").join(degree, "first", "left").select(
         "digest", F.coalesce("group", "first").alias("group_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    named = named.join(tied, "group_id", "left").select("digest", F.coalesce("tied", "group_id").alias("group_id"), "links")
     return signed.select(F.col("id").alias(key), "digest").join(named, "digest").drop("digest")
 
 

@@ -100,6 +100,28 @@ def test_near_duplicates(docs):
     assert group[5] == group[6] == group[7] == 5 and group[0] == group[1] == 0 and group[8] == 8
 
 
+def edited_copies(seed: int, number: int) -> list[str]:
+    """Copies of one text made up for the test, each with some of the same 14
+    edits. Few are alike enough to be linked, and no single one links the rest."""
+    chosen, words = random.Random(seed), prose(seed, 150).split()
+    return [" ".join(f"new{i}" if i % 10 == 5 and i < 140 and chosen.random() < 0.5 else w for i, w in enumerate(words))
+            for _ in range(number)]
+
+
+def test_no_link_between_groups_is_left_out(spark):
+    texts = edited_copies(7, 150)
+    runs = [Counter(tuple(w[i:i + near_duplicates.WORDS]) for i in range(len(w) - near_duplicates.WORDS + 1))
+            for w in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for i, one in enumerate(runs):
+        for j, other in enumerate(runs[:i]):
+            if expected[i] != expected[j] and (one & other).total() >= near_duplicates.SIMILARITY * (one | other).total():
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if e == high else e for e in expected]
+    rows = near_duplicates.group_copies(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in rows} == dict(enumerate(expected))
+
+
 def test_repeated_passages(docs):
     length, texts = repeats.LENGTH, {i: t.encode() for i, t in texts_of(docs).items()}
     seen = Counter(hash(t[s:s + length]) for t in texts.values() for s in range(len(t) - length + 1))
