@@ -28,12 +28,14 @@ TERM_LENGTHS = (4, 12)
 #: share of all its contexts must be in toxic ones. Below the second share it
 #: is a doubtful term: ordinary words begin like it, and single uses say little.
 MIN_CONTEXTS, MIN_SHARE, SURE_SHARE = 5, 0.6, 0.95
-#: Contexts over occurrences; words of copied documents keep their context.
+#: Contexts over occurrences; words of fixed phrases keep their context. An
+#: occurrence that copies repeat with the words around it counts once.
 MIN_VARIETY = 0.2
 MAX_TERMS = 5_000
 #: Terms of at least this length may be misspelled by one edit.
 TOLERANT_LENGTH = 5
-#: Words on either side of a hit in which quotation marks count.
+#: Words on either side of a hit in which quotation marks count, and by which
+#: copied occurrences are known.
 CONTEXT = 4
 KNOWN_WORDS = 1_000_000
 OPENING, CLOSING = "\"'“„«‘‚‹", "\"'”“»’‘›"
@@ -45,8 +47,10 @@ def learn_terms(labelled: DataFrame) -> dict[str, bool]:
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
     used = labelled.select("label", words.alias("words")).select("label", F.explode(F.transform(
         "words", lambda w, i: F.struct(w.alias("word"), F.xxhash64(
-            F.get("words", i - 1), F.get("words", i + 1)).alias("context")))).alias("use"))
-    contexts = (used.groupBy("use.word", "use.context").agg(F.max("label").alias("toxic"), F.count("*").alias("uses"))
+            F.get("words", i - 1), F.get("words", i + 1)).alias("context"), F.xxhash64(
+                F.slice("words", F.greatest(i - CONTEXT + 1, F.lit(1)), 2 * CONTEXT + 1)).alias("passage")))).alias("use"))
+    contexts = (used.groupBy("use.word", "use.context", "use.passage").agg(F.max("label").alias("toxic"))
+                .groupBy("word", "context").agg(F.max("toxic").alias("toxic"), F.count("*").alias("uses"))
                 .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"),
                                      F.sum("uses").alias("uses")))
     low, high = TERM_LENGTHS

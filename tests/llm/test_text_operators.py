@@ -155,6 +155,16 @@ def test_quality_and_toxicity_learn(spark):
     assert [r.score > 0.5 for r in toxicity.score_toxicity(new, terms).collect()] == [True, True, False, False]
 
 
+def test_copies_do_not_change_the_toxic_terms(spark):
+    # Texts and labels are made up for the test.
+    rude = [(prose(i, 20) + " blockhead " + prose(100 + i, 20), 1) for i in range(30)]
+    rows = [*rude, *((prose(200 + i, 40), 0) for i in range(30))]
+    copies, edited = [rude[1]] * 300, [(rude[0][0] + f" copy{i}", 1) for i in range(300)]
+    terms, copied, with_edits = (toxicity.learn_terms(spark.createDataFrame(r, "text string, label int"))
+                                 for r in (rows, rows + copies, rows + edited))
+    assert terms == copied and all(any("blockhead".startswith(t) for t in found) for found in (terms, with_edits))
+
+
 def test_archives(spark, scratch_dir):
     pages = spark.createDataFrame([(1, "http://a/", "same"), (2, "https://b/", "same"), (3, None, None), (4, "u", "é" * 40_000)],
                                   "page_id long, url string, html string")
