@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -27,6 +28,7 @@ def full_name_strict(first: str = "FirstName", last: str = "LastName") -> Column
     return F.concat(F.col(first), F.lit(" "), F.col(last))
 
 
+@lru_cache(maxsize=100_000)
 def fold_name(text: str | None) -> str | None:
     """NFC form, simple lower case, trimmed, white-space runs made one space.
 

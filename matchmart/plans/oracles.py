@@ -579,6 +579,110 @@ SELECT fullname, MatchDate, dense_rank() OVER (PARTITION BY fullname ORDER BY Ma
 FROM (SELECT DISTINCT {_NAME} AS fullname, MatchDate FROM cp)"""
 
 
+# ----------------------------------------------------------- careers, games
+
+
+def _folded(text: str) -> str:
+    """Unicode composed, lower case, runs of white space made one space."""
+    return f"trim(regexp_replace(lower(nfc_normalize({text})), '[\\s\\x{{00A0}}]+', ' ', 'g'))"
+
+
+_PLAYER_NAME = "concat_ws(' ', FirstName, LastName)"
+
+CAREER_FACTS_CTE = f"""
+apps AS (SELECT *, {_folded(_PLAYER_NAME)} AS key, row_number() OVER () AS row FROM cp),
+found AS (
+  SELECT a.row, count(DISTINCT r.PersonID) AS candidates, max(r.PersonID) AS person
+  FROM apps a LEFT JOIN (SELECT *, {_folded(_PLAYER_NAME)} AS key FROM registrations) r
+    ON r.key = a.key AND a.key <> '' AND r.Club = a.Club AND r.Line = a.Line
+   AND a.MatchDate >= r.FromDate AND a.MatchDate <= coalesce(r.ToDate, DATE '9999-12-31')
+  GROUP BY 1),
+sole AS (SELECT apps.*, candidates, CASE WHEN candidates = 1 THEN person END AS person FROM apps JOIN found USING (row)),
+claimed AS (
+  SELECT *, CASE WHEN count(*) OVER (PARTITION BY Club, MatchDate, person) = 1 THEN person END AS PersonID FROM sole),
+pcf AS (
+  SELECT *, CASE WHEN PersonID IS NOT NULL THEN row_number() OVER (
+      PARTITION BY PersonID ORDER BY MatchDate, Club) END AS career_no
+  FROM claimed)"""
+
+PERSON_CAREER_FACTS = _with(CURRENT_PLAYERS_CTE, CAREER_FACTS_CTE) + f"""
+SELECT PersonID, career_no, candidates, Club, MatchDate, Start, Pos, Min, {_PLAYER_MEASURES}, Line, C
+FROM pcf"""
+
+PERFORMANCE_BY_AGE = _with(CURRENT_PLAYERS_CTE, CAREER_FACTS_CTE) + """
+SELECT Line, date_part('year', age(MatchDate, born))::INT
+         - CASE WHEN strftime(born, '%m-%d') = '02-29' AND strftime(MatchDate, '%m-%d') = '02-28'
+                 AND date_part('year', age(MatchDate, born)) > date_part('year', age(MatchDate - 1, born))
+                THEN 1 ELSE 0 END AS age,
+       count(DISTINCT PersonID) AS persons, count(*) AS appearances, sum(Min)::BIGINT AS minutes,
+       90.0 * sum(G) FILTER (WHERE Min IS NOT NULL) / nullif(sum(Min) FILTER (WHERE G IS NOT NULL), 0) AS goals_per90,
+       90.0 * sum(A) FILTER (WHERE Min IS NOT NULL) / nullif(sum(Min) FILTER (WHERE A IS NOT NULL), 0) AS assists_per90
+FROM pcf JOIN (SELECT PersonID, min(BirthDate) AS born FROM registrations GROUP BY 1) USING (PersonID)
+WHERE born IS NOT NULL GROUP BY 1, 2"""
+
+TRANSFER_EFFECTS = _with(CURRENT_PLAYERS_CTE, CAREER_FACTS_CTE) + """
+, runs AS (
+  SELECT *, sum(moved) OVER (PARTITION BY PersonID ORDER BY career_no) AS stint FROM (
+    SELECT *, (lag(Club) OVER (PARTITION BY PersonID ORDER BY career_no) IS DISTINCT FROM Club)::INT AS moved
+    FROM pcf WHERE PersonID IS NOT NULL)),
+stints AS (
+  SELECT PersonID, stint, min(Club) AS Club, min(MatchDate) AS first_day, max(MatchDate) AS last_day, count(*) AS n,
+         sum(Min)::BIGINT AS minutes,
+         90.0 * (sum(G + A) FILTER (WHERE Min IS NOT NULL)) / nullif(sum(Min) FILTER (WHERE G + A IS NOT NULL), 0) AS ga
+  FROM runs GROUP BY 1, 2)
+SELECT b.PersonID, a.stint::INT AS move_no, a.Club AS from_club, b.Club AS to_club, a.last_day AS left_on,
+       b.first_day AS joined_on, a.n AS appearances_before, b.n AS appearances_after, a.minutes AS minutes_before,
+       b.minutes AS minutes_after, a.ga AS ga_per90_before, b.ga AS ga_per90_after
+FROM stints a JOIN stints b ON a.PersonID = b.PersonID AND b.stint = a.stint + 1"""
+
+COMPLETE_MATCH_ROWS = _with(CURRENT_MATCHES_CTE) + f"""
+, clubs AS (
+  SELECT {_folded('Club')} AS key, max(Club) AS name FROM match_feed WHERE Club IS NOT NULL
+  GROUP BY 1 HAVING count(DISTINCT Club) = 1),
+mirrored AS (
+  SELECT name AS Club, MatchDate, Season, Club AS Opponent,
+         CASE lower(trim(HoAw)) WHEN 'home' THEN 'away' WHEN 'away' THEN 'home' END AS HoAw,
+         OpponentScore AS TeamScore, TeamScore AS OpponentScore, Stadium, Attendance, Referee, 'mirrored' AS source
+  FROM cm JOIN clubs ON key = {_folded('Opponent')})
+SELECT Club, MatchDate, Season, Opponent, HoAw, TeamScore, OpponentScore, Stadium, Attendance, Referee, 'own' AS source
+FROM cm UNION ALL
+SELECT * FROM mirrored m WHERE NOT EXISTS (SELECT 1 FROM cm WHERE cm.Club = m.Club AND cm.MatchDate = m.MatchDate)
+QUALIFY count(*) OVER (PARTITION BY Club, MatchDate) = 1"""
+
+STARTING_PARTNERSHIPS = _with(CURRENT_PLAYERS_CTE, CURRENT_MATCHES_CTE) + f"""
+, starters AS (SELECT DISTINCT Club, MatchDate, {_PLAYER_NAME} AS name FROM cp WHERE Start = 1)
+SELECT a.Club, a.name AS name_a, b.name AS name_b, count(*) AS together, count(*) FILTER (WHERE {_PLAYED}) AS played,
+       coalesce(sum({_POINTS}), 0)::BIGINT AS points,
+       coalesce(sum(TeamScore) FILTER (WHERE {_PLAYED}), 0)::BIGINT AS goals_for,
+       coalesce(sum(OpponentScore) FILTER (WHERE {_PLAYED}), 0)::BIGINT AS goals_against
+FROM starters a JOIN starters b
+  ON a.Club IS NOT DISTINCT FROM b.Club AND a.MatchDate = b.MatchDate AND a.name < b.name
+LEFT JOIN cm ON cm.Club = a.Club AND cm.MatchDate = a.MatchDate
+GROUP BY 1, 2, 3"""
+
+_STATE_TOTALS = """count(*) AS appearances, sum(Min)::BIGINT AS minutes, sum(G)::BIGINT AS goals, sum(A)::BIGINT AS assists"""
+
+
+def _state_cte(state: str, pick: str) -> str:
+    return f"""
+{state} AS (
+  SELECT {_PLAYER_NAME} AS fullname, Season, {_STATE_TOTALS} FROM (
+    SELECT DISTINCT * FROM (SELECT *, {_MDY_DATE} AS MatchDate FROM player_apps) WHERE MatchDate IS NOT NULL
+    QUALIFY Loaded = {pick}(Loaded) OVER (PARTITION BY Club, MatchDate)) p
+  LEFT JOIN (SELECT Club, MatchDate, Season FROM cm) m ON m.Club = p.Club AND m.MatchDate = p.MatchDate
+  GROUP BY 1, 2)"""
+
+
+CORRECTION_IMPACT = _with(CURRENT_MATCHES_CTE, _state_cte("f", "min"), _state_cte("n", "max")) + """
+SELECT coalesce(f.fullname, n.fullname) AS fullname, coalesce(f.Season, n.Season) AS Season,
+       coalesce(f.appearances, 0) AS appearances_first, f.minutes AS minutes_first, f.goals AS goals_first,
+       f.assists AS assists_first, coalesce(n.appearances, 0) AS appearances_now, n.minutes AS minutes_now,
+       n.goals AS goals_now, n.assists AS assists_now
+FROM f FULL JOIN n ON f.fullname = n.fullname AND f.Season IS NOT DISTINCT FROM n.Season
+WHERE (coalesce(f.appearances, 0), f.minutes, f.goals, f.assists)
+      IS DISTINCT FROM (coalesce(n.appearances, 0), n.minutes, n.goals, n.assists)"""
+
+
 def oracle_sql_texts() -> dict[str, str]:
     """Query name -> SQL statement, for every query stated here."""
     return {
@@ -653,4 +757,10 @@ def oracle_sql_texts() -> dict[str, str]:
         "opponent_name_mismatches": OPPONENT_NAME_MISMATCHES,
         "parse_feed_dates": PARSE_FEED_DATES,
         "rank_dates_within_player": RANK_DATES_WITHIN_PLAYER,
+        "person_career_facts": PERSON_CAREER_FACTS,
+        "performance_by_age": PERFORMANCE_BY_AGE,
+        "transfer_effects": TRANSFER_EFFECTS,
+        "complete_match_rows": COMPLETE_MATCH_ROWS,
+        "starting_partnerships": STARTING_PARTNERSHIPS,
+        "correction_impact": CORRECTION_IMPACT,
     }

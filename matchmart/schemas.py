@@ -73,6 +73,14 @@ SCHEMAS = {
     KEEPER_APPS: _struct(KEEPER_FIELDS),
 }
 
+# The register of players kept by the clubs' association; not a delivered feed.
+REGISTRATIONS = "registrations"
+REGISTRATION_SCHEMA = _struct([
+    ("RegistrationID", T.LongType()), ("PersonID", T.LongType()), ("Club", S), ("LastName", S),
+    ("FirstName", S), ("BirthDate", T.DateType()), ("Line", S), ("FromDate", T.DateType()),
+    ("ToDate", T.DateType()),
+])
+
 
 def columns(feed: str) -> list[str]:
     """Column names of a feed, in feed order."""

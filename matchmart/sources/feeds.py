@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.schemas import FEEDS, SCHEMAS
+from matchmart.schemas import FEEDS, REGISTRATION_SCHEMA, REGISTRATIONS, SCHEMAS
 
 
 def feed_path(folder: str, feed: str) -> str:
@@ -29,5 +29,11 @@ def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return conform(spark.read.parquet(feed_path(folder, feed)), feed)
 
 
+def read_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """The register of players, which lies beside the feeds."""
+    rows = spark.read.parquet(feed_path(folder, REGISTRATIONS))
+    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in REGISTRATION_SCHEMA.fields])
+
+
 def read_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {feed: read_feed(spark, folder, feed) for feed in FEEDS}

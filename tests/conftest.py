@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from matchmart.schemas import FEEDS
+from matchmart.schemas import FEEDS, REGISTRATIONS
 
 
 def data_dir(name: str) -> str:
@@ -46,10 +46,10 @@ def scratch_dir():
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with the three feeds registered as views."""
+    """DuckDB connection with the feeds and the register of players as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for feed in FEEDS:
+    for feed in (*FEEDS, REGISTRATIONS):
         con.execute(f"CREATE VIEW {feed} AS SELECT * FROM '{folder}/{feed}.parquet'")
     return con
 
