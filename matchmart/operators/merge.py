@@ -92,7 +92,7 @@ class CurrentTable:
         for name, derive in self.derived.items():
             target = f"{name}/batch={batch_id}"
             if not self.store.exists(target):
-                self.store.write(derive(staged, self._stored_months(staged)), target)
+                self.store.write(derive(staged, self.stored_months(staged)), target)
         # A month's rows meet in one task, or in several if they are many.
         (staged.hint("rebalance", F.col(MONTH)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(self.store.path("current")))
@@ -102,7 +102,8 @@ class CurrentTable:
                          f"merged/batch={batch_id}")
         return True
 
-    def _stored_months(self, months_of: DataFrame) -> DataFrame:
+    def stored_months(self, months_of: DataFrame) -> DataFrame:
+        """The stored rows of the match months that ``months_of`` has."""
         stored = self._stored()
         if stored is None:
             return months_of.limit(0)
@@ -113,7 +114,7 @@ class CurrentTable:
         cols = columns(self.feed)
         incoming = valid_rows(batch.select(*cols), self.feed).withColumn(
             MONTH, F.date_format("MatchDate", "yyyy-MM"))
-        previous = self._stored_months(incoming)
+        previous = self.stored_months(incoming)
         combined = previous.select(*cols).unionByName(incoming.select(*cols))
         merged = current_rows(combined, self.feed).withColumn(
             MONTH, F.date_format("MatchDate", "yyyy-MM"))

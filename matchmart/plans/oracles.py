@@ -12,9 +12,9 @@ from __future__ import annotations
 
 # A valid date: the text trimmed of spaces, in the feed's layout with one- or
 # two-digit month and day and a four-digit year, naming a real day.
-_ISO_DATE = ("CASE WHEN regexp_full_match(trim(Date), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
+ISO_DATE = ("CASE WHEN regexp_full_match(trim(Date), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
              "THEN try_strptime(trim(Date), '%Y-%m-%d')::DATE END")
-_MDY_DATE = ("CASE WHEN regexp_full_match(trim(Date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
+MDY_DATE = ("CASE WHEN regexp_full_match(trim(Date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
              "THEN try_strptime(trim(Date), '%m/%d/%Y')::DATE END")
 
 _MATCH_TIEBREAK = ", ".join(
@@ -27,7 +27,7 @@ cm AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY Club, MatchDate
                                  ORDER BY Loaded DESC, {_MATCH_TIEBREAK}) AS rn
-    FROM (SELECT *, {_ISO_DATE} AS MatchDate FROM match_feed)
+    FROM (SELECT *, {ISO_DATE} AS MatchDate FROM match_feed)
     WHERE MatchDate IS NOT NULL)
   WHERE rn = 1)"""
 
@@ -37,7 +37,7 @@ def _current_apps_cte(name: str, feed: str) -> str:
 {name} AS (
   SELECT DISTINCT * EXCLUDE (latest) FROM (
     SELECT *, max(Loaded) OVER (PARTITION BY Club, MatchDate) AS latest
-    FROM (SELECT *, {_MDY_DATE} AS MatchDate FROM {feed})
+    FROM (SELECT *, {MDY_DATE} AS MatchDate FROM {feed})
     WHERE MatchDate IS NOT NULL)
   WHERE Loaded = latest)"""
 
@@ -358,7 +358,7 @@ CURRENT_ROWS_AS_OF = _with(CURRENT_MATCHES_CTE.replace(
 ) + "SELECT * FROM cm"
 
 MATCH_ROW_HISTORY = f"""
-WITH v AS (SELECT DISTINCT * FROM (SELECT *, {_ISO_DATE} AS MatchDate FROM match_feed)
+WITH v AS (SELECT DISTINCT * FROM (SELECT *, {ISO_DATE} AS MatchDate FROM match_feed)
            WHERE MatchDate IS NOT NULL),
 s AS (SELECT Club, MatchDate, Loaded,
              row_number() OVER (PARTITION BY Club, MatchDate ORDER BY Loaded)::INT AS version,
@@ -396,7 +396,7 @@ _PLAYER_COLUMNS = (["Club", "LastName", "FirstName", "Date", "Start", "Pos", "Mi
                    + [m.strip() for m in _PLAYER_MEASURES.split(",")] + ["Line", "C", "Loaded"])
 _FEED_COLUMNS = {"match_feed": _MATCH_COLUMNS, "player_apps": _PLAYER_COLUMNS,
                  "keeper_apps": _KEEPER_COLUMNS}
-_FEED_DATE = {"match_feed": _ISO_DATE, "player_apps": _MDY_DATE, "keeper_apps": _MDY_DATE}
+_FEED_DATE = {"match_feed": ISO_DATE, "player_apps": MDY_DATE, "keeper_apps": MDY_DATE}
 
 DEDUPLICATE_ROWS = "SELECT DISTINCT * FROM keeper_apps"
 ROWS_WITH_NULLS = ("SELECT * FROM keeper_apps WHERE "
@@ -413,7 +413,7 @@ def _any_true(conds: list[str]) -> str:
 
 QUARANTINE_MATCH_FEED = f"""
 SELECT *, CASE
-  WHEN ({_ISO_DATE}) IS NULL THEN 'bad_date'
+  WHEN ({ISO_DATE}) IS NULL THEN 'bad_date'
   WHEN lower(trim(HoAw)) IS NULL OR lower(trim(HoAw)) NOT IN ('home', 'away') THEN 'bad_venue'
   WHEN (TeamScore IS NULL) <> (OpponentScore IS NULL) THEN 'half_score'
   WHEN {_any_true(["TeamScore < 0", "OpponentScore < 0", "Attendance < 0"])} THEN 'negative'
@@ -421,7 +421,7 @@ END AS reason FROM match_feed"""
 
 QUARANTINE_PLAYER_FEED = f"""
 SELECT *, CASE
-  WHEN ({_MDY_DATE}) IS NULL THEN 'bad_date'
+  WHEN ({MDY_DATE}) IS NULL THEN 'bad_date'
   WHEN {_NO_NAME} THEN 'no_name'
   WHEN {_BAD_MIN} THEN 'bad_minutes'
   WHEN {_any_true([f"{c} < 0" for c in ["G", "A", "PK", "PKA", "S", "SoT", "YK", "RK"]]
@@ -430,7 +430,7 @@ END AS reason FROM player_apps"""
 
 QUARANTINE_KEEPER_FEED = f"""
 SELECT *, CASE
-  WHEN ({_MDY_DATE}) IS NULL THEN 'bad_date'
+  WHEN ({MDY_DATE}) IS NULL THEN 'bad_date'
   WHEN {_NO_NAME} THEN 'no_name'
   WHEN {_BAD_MIN} THEN 'bad_minutes'
   WHEN {_any_true([f"{c} < 0" for c in ["SoTA", "GA", "Saves", "PKatt", "PKA", "PKm"]]
@@ -449,7 +449,7 @@ DATE_BOUNDS = "\nUNION ALL\n".join(
     for feed in _FEED_COLUMNS)
 
 CHECK_UNIQUE_KEY = _with(CURRENT_MATCHES_CTE) + f"""
-, raw AS (SELECT Club, {_ISO_DATE} AS MatchDate FROM match_feed)
+, raw AS (SELECT Club, {ISO_DATE} AS MatchDate FROM match_feed)
 SELECT input_name, rows, null_keys, distinct_keys, null_keys = 0 AND distinct_keys = rows AS passed
 FROM (
   SELECT 'raw' AS input_name, (SELECT count(*) FROM raw) AS rows,
@@ -461,9 +461,9 @@ FROM (
          (SELECT count(*) FROM (SELECT DISTINCT Club, MatchDate FROM cm)))"""
 
 CHECK_KEY_COVERAGE = f"""
-WITH m AS (SELECT DISTINCT Club, d FROM (SELECT Club, {_ISO_DATE} AS d FROM match_feed) WHERE d IS NOT NULL),
+WITH m AS (SELECT DISTINCT Club, d FROM (SELECT Club, {ISO_DATE} AS d FROM match_feed) WHERE d IS NOT NULL),
 """ + ",\n".join(
-    f"""{f}_k AS (SELECT DISTINCT Club, d FROM (SELECT Club, {_MDY_DATE} AS d FROM {f}) WHERE d IS NOT NULL)"""
+    f"""{f}_k AS (SELECT DISTINCT Club, d FROM (SELECT Club, {MDY_DATE} AS d FROM {f}) WHERE d IS NOT NULL)"""
     for f in ("player_apps", "keeper_apps")) + "\n" + "\nUNION ALL\n".join(
     f"""SELECT '{f}' AS feed, (SELECT count(*) FROM m) AS match_keys,
        (SELECT count(*) FROM {f}_k) AS feed_keys,
@@ -531,8 +531,8 @@ FROM cp GROUP BY 1, 2, 3 HAVING count(*) >= 2"""
 
 JOIN_MIXED_DATES = f"""
 SELECT m.Club, m.MatchDate, m.Opponent, k.LastName, k.FirstName, k.Min, k.GA
-FROM (SELECT Club, Opponent, {_ISO_DATE} AS MatchDate FROM match_feed) m
-LEFT JOIN (SELECT *, {_MDY_DATE} AS MatchDate FROM keeper_apps) k
+FROM (SELECT Club, Opponent, {ISO_DATE} AS MatchDate FROM match_feed) m
+LEFT JOIN (SELECT *, {MDY_DATE} AS MatchDate FROM keeper_apps) k
   ON k.Club = m.Club AND k.MatchDate = m.MatchDate"""
 
 SQL_OVER_VIEWS = _KEEPER_STAR + """
@@ -667,7 +667,7 @@ def _state_cte(state: str, pick: str) -> str:
     return f"""
 {state} AS (
   SELECT {_PLAYER_NAME} AS fullname, Season, {_STATE_TOTALS} FROM (
-    SELECT DISTINCT * FROM (SELECT *, {_MDY_DATE} AS MatchDate FROM player_apps) WHERE MatchDate IS NOT NULL
+    SELECT DISTINCT * FROM (SELECT *, {MDY_DATE} AS MatchDate FROM player_apps) WHERE MatchDate IS NOT NULL
     QUALIFY Loaded = {pick}(Loaded) OVER (PARTITION BY Club, MatchDate)) p
   LEFT JOIN (SELECT Club, MatchDate, Season FROM cm) m ON m.Club = p.Club AND m.MatchDate = p.MatchDate
   GROUP BY 1, 2)"""
