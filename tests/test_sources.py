@@ -3,8 +3,19 @@ staging replaces rather than appends."""
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from matchmart.plans.staging import stage_feed, stage_manifest
-from matchmart.sources.csv import read_csv, read_feed_csv, read_feed_csv_strings, write_csv
+from matchmart.schemas import columns
+from matchmart.sources.csv import (
+    read_csv,
+    read_feed_csv,
+    read_feed_csv_layouts,
+    read_feed_csv_strings,
+    write_csv,
+)
 from matchmart.sources.feeds import read_feed
 from matchmart.sources.tables import TableStore
 from tests.conftest import data_dir, feed_rows, utc
@@ -83,3 +94,24 @@ def test_manifest_fails_on_any_missing_feed(spark, scratch_dir):
         stage_manifest(spark, {"match_feed": f"{scratch_dir}/m", "player_apps": f"{scratch_dir}/absent"},
                        store, {"match_feed": "stg_match_feed", "player_apps": "stg_player_apps"})
     assert not store.exists("stg_player_apps")
+
+
+def test_columns_are_found_by_header(spark, scratch_dir):
+    layouts = {
+        "a": 'Min,Club,Note\n5,"A, b","line\nbreak ""x"""\n,"",n\n',
+        "b": "LastName,Min\n Ö ,7\n",
+        "c": "Club,Min,Note\n",
+        "d": "Min,Club,Note\n9,C,\n",
+    }
+    for name, text in layouts.items():
+        os.mkdir(f"{scratch_dir}/{name}")
+        with open(f"{scratch_dir}/{name}/part.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    rows = read_feed_csv_layouts(spark, [f"{scratch_dir}/{name}" for name in layouts], "player_apps")
+    assert rows.columns == columns("player_apps")
+    assert sorted(((r.Club, r.LastName, r.Min) for r in rows.collect()), key=str) == sorted(
+        [("A, b", None, 5), ("", None, None), (None, " Ö ", 7), ("C", None, 9)], key=str)
+    with open(f"{scratch_dir}/a/other.csv", "w", encoding="utf-8") as file:
+        file.write("Club,Min,Note\nA,1,n\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_feed_csv_layouts(spark, [f"{scratch_dir}/a"], "player_apps").collect()
