@@ -221,10 +221,16 @@ def _codec(spark: SparkSession, tokenizer_file: str):
         return spark.sparkContext.broadcast(BytePairs(file.read()))
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the token ids of whole texts. Null and empty texts
-    have no tokens; a column ``ids`` is replaced."""
+    have no tokens; a column ``ids`` is replaced.
+
+    With ``decoded``, the text of the ids comes along in a column of that name, from
+    the same step, so that a task needs one worker and one tokenizer.
+    """
     docs = docs.withColumn("ids", F.lit(None).cast(T.ArrayType(T.IntegerType())))
+    if decoded:
+        docs = docs.withColumn("decoded", F.lit(None).cast("string"))
     codec = _codec(docs.sparkSession, tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,6 +245,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
             found += codec.value.encode(group)
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+            if decoded:
+                at = batch.schema.get_field_index("decoded")
+                texts = pa.array((codec.value.decode(own.tolist()) for own in found), batch.schema.field(at).type)
+                batch = batch.set_column(at, batch.schema.field(at), texts)
             yield batch.set_column(place, batch.schema.field(place), ids.cast(batch.schema.field(place).type))
         codec.value.known.clear()  # idle workers keep what they hold
 
@@ -263,8 +273,7 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFr
 def byte_pairs_job(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Number and digest of the tokens of every document, and of their text."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = encode_texts(documents(spark, folder).select("doc_id", "text"), tokenizer_file).drop("text")
-    return decode_ids(encoded, tokenizer_file).select(
+    return encode_texts(documents(spark, folder).select("doc_id", "text"), tokenizer_file, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -25,7 +25,7 @@ WINDOW = 13
 COVERAGE = 1 / 20
 #: Words of test items in one automaton. Larger benchmarks take several
 #: passes, so what is broadcast never grows beyond this.
-AUTOMATON_WORDS = 1_000_000
+AUTOMATON_WORDS = 200_000
 
 #: Letters and digits stay, A-Z becomes a-z, all other ASCII separates words.
 #: Bytes above 0x7F only occur in non-ASCII characters, which are word parts.
@@ -154,13 +154,14 @@ def _cover(hits: list[tuple[int, int]], start: int, end: int) -> None:
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text",
-               automaton_words: int = AUTOMATON_WORDS) -> DataFrame:
+               automaton_words: int = AUTOMATON_WORDS, cut: bool = False) -> DataFrame:
     """``docs`` with a struct ``found``: number of words, words hit, the ids of
     occurring items and the hit spans (in words, end exclusive).
 
     ``benchmark`` has ``item_id`` and ``text``. Items without a word are
     ignored, rows of the same id count as one item, a null id as the item
     ``null``. Null and empty texts have no words. A column ``found`` is replaced.
+    With ``cut``, the hit spans are cut out of the texts.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item_id"),
                              F.coalesce("text", F.lit("")).alias("text")).distinct()
@@ -171,19 +172,20 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text",
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).collect()
         automaton = docs.sparkSession.sparkContext.broadcast(
             ItemAutomaton([(row["item_id"], words(row["text"])) for row in part]))
-        docs = docs.mapInArrow(_scanner(automaton, text), docs.schema)
+        docs = docs.mapInArrow(_scanner(automaton, text, cut and turn + 1 == passes), docs.schema)
         if turn + 1 < passes:
             docs = reuse(docs)
     return docs
 
 
-def _scanner(automaton, text: str):
+def _scanner(automaton, text: str, cut: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.schema.get_field_index("found")
-            rows = []
+            place, at = batch.schema.get_field_index("found"), batch.schema.get_field_index(text)
+            rows, kept = [], []
             for body, before in zip(batch.column(text), batch.column(place)):
-                document = words(body.as_py())
+                body = body.as_py()
+                document = words(body)
                 hits, names = automaton.value.scan(document)
                 before = before.as_py()
                 if before:
@@ -194,6 +196,10 @@ def _scanner(automaton, text: str):
                         _cover(hits, *span)
                 rows.append({"n_words": len(document), "n_hit": sum(b - a for a, b in hits),
                              "items": sorted(names), "hits": [{"start": a, "end": b} for a, b in hits]})
+                if cut:
+                    kept.append(_without(body, hits))
+            if cut:
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(kept, batch.schema.field(at).type))
             yield batch.set_column(place, batch.schema.field(place),
                                    pa.array(rows, batch.schema.field(place).type))
     return scan
@@ -208,29 +214,19 @@ def remove_items(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> D
     """``docs`` without benchmark content: documents over the coverage limit
     go, and in the others each passage over the length limit is cut out.
     Documents without hits, null and empty texts included, stay as they are."""
-    kept = find_items(docs, benchmark, text).where(~is_contaminated())
-    schema = kept.schema
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.schema.get_field_index(text)
-            texts = [_without(body.as_py(), found["hits"].as_py())
-                     for body, found in zip(batch.column(place), batch.column("found"))]
-            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
-
-    return kept.mapInArrow(cut, schema).drop("found")
+    return find_items(docs, benchmark, text, cut=True).where(~is_contaminated()).drop("found")
 
 
-def _without(text: str | None, hits: list[dict]) -> str | None:
+def _without(text: str | None, hits: list[tuple[int, int]]) -> str | None:
     """``text`` without the words inside ``hits`` and the marks between them."""
     if not hits:
         return text
     body = text.encode("utf-8", "replace")
     places = [m.span() for m in re.finditer(rb"[^ ]+", body.translate(_WORD_BYTES))]
     kept, at = [], 0
-    for hit in hits:
-        kept.append(body[at:places[hit["start"]][0]])
-        at = places[hit["end"] - 1][1]
+    for start, end in hits:
+        kept.append(body[at:places[start][0]])
+        at = places[end - 1][1]
     return b"".join([*kept, body[at:]]).decode()
 
 

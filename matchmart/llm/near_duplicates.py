@@ -289,10 +289,16 @@ def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group left, the one with the least key."""
-    groups = group_copies(docs, key, text)
+    """``docs`` with one document of each group left, the one with the least key.
+    Of rows with the same key and text one stays."""
+    groups = reuse(group_copies(docs, key, text))
     copies = reuse(groups.where(F.col(key) != F.col("group_id")).select(key))
-    return docs.join(_bounded(copies), key, "left_anti").select(docs.columns)
+    left = docs.join(_bounded(copies), key, "left_anti").select(docs.columns)
+    repeated = reuse(groups.groupBy(key).count().where("count > 1").select(key))
+    if repeated.isEmpty():
+        return left
+    return left.join(_bounded(repeated), key, "left_anti").unionByName(
+        left.join(_bounded(repeated), key, "left_semi").dropDuplicates([key, text])).select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
