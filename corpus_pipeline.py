@@ -1,5 +1,9 @@
 """From raw documents to training tokens, in five stages.
 
+Every stage takes rows with nulls in any column, empty and very long texts, repeated
+rows and no rows at all. Null and empty texts are scored, compared, searched and
+encoded as texts without words; repeated rows are copies, of which one stays.
+
 Each stage reads what the one before it kept and stores its own result, so a
 lost executor or a stopped run costs one stage at most. All stages but the last
 return the columns of ``documents``.
@@ -40,8 +44,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids, and whether these decode to the text."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, tokenizer_file), tokenizer_file)
-    return decoded.select(*docs.columns, "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    return byte_pairs.encode_texts(docs, tokenizer_file, decoded=True).select(*docs.columns, "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 def _measured(docs: DataFrame) -> DataFrame:
