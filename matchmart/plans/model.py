@@ -6,7 +6,7 @@ played matches dated before it:
 * venue (home or away),
 * points per match and goal difference per match over the last 5 and the
   last 20 played matches,
-* points per match so far this season, and over the whole previous season,
+* points per match so far this season, and over the year before the match,
 * the same figures for the opponent, taken from the opponent's own rows.
 
 Features are built with windows per club (a club's history grows with seasons,
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from matchmart.functions.results import goal_diff, played, points
 from matchmart.plans.star import current_feed
 from matchmart.schemas import MATCH_FEED
+from matchmart.session import reuse
 
 CUTOFF_SEASON = "2021/22"
 LABELS = {"W": 0.0, "D": 1.0, "L": 2.0}
@@ -47,15 +48,12 @@ def _form(current_matches: DataFrame) -> DataFrame:
     season_so_far = (Window.partitionBy("Club", "Season").orderBy("MatchDate")
                      .rowsBetween(Window.unboundedPreceding, -1))
     feats["ppm_season"] = F.avg("pts").over(season_so_far)
-    form = games.withColumns(feats)
-    seasons = (games.groupBy("Club", "Season").agg(F.avg("pts").alias("_season_ppm"))
-               .withColumn("ppm_prev", F.lag("_season_ppm").over(
-                   Window.partitionBy("Club").orderBy("Season")))
-               .drop("_season_ppm"))
-    return form.join(seasons, ["Club", "Season"], "left").drop("pts", "gd", "Season")
+    year_before = Window.partitionBy("Club").orderBy(F.unix_date("MatchDate")).rangeBetween(-365, -1)
+    feats["ppm_year"] = F.avg("pts").over(year_before)
+    return games.withColumns(feats).drop("pts", "gd", "Season")
 
 
-FORM_COLS = ["ppm5", "gd5", "ppm20", "gd20", "ppm_season", "ppm_prev"]
+FORM_COLS = ["ppm5", "gd5", "ppm20", "gd20", "ppm_season", "ppm_year"]
 
 
 def match_features(current_matches: DataFrame) -> DataFrame:
@@ -80,7 +78,7 @@ def _feature_names() -> list[str]:
 
 def match_outcome_model(current_matches: DataFrame, cutoff: str = CUTOFF_SEASON) -> DataFrame:
     """Probabilities of win, draw and loss for played rows from ``cutoff`` on."""
-    feats = match_features(current_matches)
+    feats = reuse(match_features(current_matches))
     names = _feature_names()
     train = feats.filter(F.col("Season") < cutoff)
     means = train.agg(*[F.avg(c).alias(c) for c in names]).first().asDict()

@@ -14,24 +14,20 @@ season, the points of the rewritten months minus their points before, so a
 corrected row retracts its old contribution. The running totals are the sum
 of the log.
 
-Late-delivery alerts use a stateful operator keyed by feed, club and date:
-the first sighting of a key raises at most one alert, and the state store
-remembers seen keys across restarts.
+Late-delivery alerts keep a table of the club matches seen so far: only the first
+sighting of a club match can raise an alert, also across restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from matchmart.functions.dates import days_late
 from matchmart.functions.results import played, points
 from matchmart.operators.current import with_match_date
+from matchmart.operators.keys import join_null_safe
 from matchmart.operators.merge import CurrentTable
 from matchmart.schemas import SCHEMAS
 from matchmart.sources.tables import TableStore
@@ -96,48 +92,48 @@ class UpsertStream:
 
 # ----------------------------------------------------------------- alerts
 
-_ALERT_SCHEMA = "feed string, Club string, MatchDate date, first_loaded timestamp"
-
-
-def _first_sighting(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a key's earliest delivery the first time the key is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    first = min(pdf["Loaded"].min() for pdf in batches)
-    state.update((True,))
-    feed, club, match_date = key
-    yield pd.DataFrame({"feed": [feed], "Club": [club], "MatchDate": [match_date],
-                        "first_loaded": [first]})
-
-
-def late_alert_stream(streams: dict[str, DataFrame], threshold_days: int = 7) -> DataFrame:
-    """Alerts for keys whose first delivery came more than ``threshold_days``
-    after the match date, from the union of the feeds' delivery streams."""
-    keyed = None
-    for feed, stream in streams.items():
-        rows = (with_match_date(stream, feed).filter(F.col("MatchDate").isNotNull())
-                .select(F.lit(feed).alias("feed"), "Club", "MatchDate", "Loaded"))
-        keyed = rows if keyed is None else keyed.unionByName(rows)
-    first = keyed.groupBy("feed", "Club", "MatchDate").applyInPandasWithState(
-        _first_sighting, _ALERT_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return (first.withColumn("days_late", days_late("MatchDate", "first_loaded"))
-            .filter(F.col("days_late") > threshold_days))
-
-
-def start_late_alerts(streams: dict[str, DataFrame], root: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Write alerts to ``<root>/alerts`` (exactly once, via the checkpoint)."""
-    writer = (late_alert_stream(streams).writeStream.format("parquet")
-              .option("path", f"{root.rstrip('/')}/alerts")
-              .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(_ALERT_SCHEMA + ", days_late int").parquet(f"{root.rstrip('/')}/alerts")
+SIGHTINGS = "feed string, Club string, MatchDate date, first_loaded timestamp, days_late int, batch string"
+SIGHTED = ["feed", "Club", "MatchDate"]
+
+
+class LateAlerts:
+    """One alert per feed and club match whose first delivery came late.
+
+    Each batch stores the club matches that no earlier batch had, with the
+    earliest delivery in the batch; alerts are those that came too late. A batch that
+    is processed again replaces its own rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, threshold_days: int = 7):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.store = TableStore(spark, self.root)
+        self.threshold_days = threshold_days
+
+    def _sightings(self) -> DataFrame:
+        if not self.store.exists("started"):
+            return self.spark.createDataFrame([], SIGHTINGS)
+        return self.spark.read.schema(SIGHTINGS).parquet(self.store.path("sightings"))
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        first = (batch.groupBy(*SIGHTED).agg(F.min("Loaded").alias("first_loaded"))
+                 .withColumn("days_late", days_late("MatchDate", "first_loaded")))
+        known = self._sightings().where(F.col("batch") != str(batch_id)).select(*SIGHTED)
+        self.store.write(join_null_safe(first, known, SIGHTED, "left_anti"), f"sightings/batch={batch_id}")
+        if not self.store.exists("started"):
+            self.store.write(self.spark.createDataFrame([], "started boolean"), "started")
+
+    def start(self, streams: dict[str, DataFrame], available_now: bool = True) -> StreamingQuery:
+        """Watch the feeds' delivery streams, all in one query."""
+        keyed = None
+        for feed, stream in streams.items():
+            rows = (with_match_date(stream, feed).filter(F.col("MatchDate").isNotNull())
+                    .select(F.lit(feed).alias("feed"), "Club", "MatchDate", "Loaded"))
+            keyed = rows if keyed is None else keyed.unionByName(rows)
+        writer = keyed.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", f"{self.root}/checkpoint")
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        return writer.start()
 
+    def read(self) -> DataFrame:
+        """All alerts so far."""
+        return self._sightings().where(F.col("days_late") > self.threshold_days).drop("batch")

@@ -12,12 +12,7 @@ from matchmart.operators.current import current_match_rows
 from matchmart.plans.audits import late_deliveries
 from matchmart.plans.reports import league_table
 from matchmart.sources.feeds import read_feed
-from matchmart.streaming.upserts import (
-    UpsertStream,
-    read_alerts,
-    read_delivery_stream,
-    start_late_alerts,
-)
+from matchmart.streaming.upserts import LateAlerts, UpsertStream, read_delivery_stream
 from tests.conftest import data_dir
 
 
@@ -62,6 +57,10 @@ def test_late_alerts_stream_equals_batch_report(spark, scratch_dir):
         streams[feed] = read_delivery_stream(spark, landing, feed)
         late = late_deliveries(df, feed)
         expected = late if expected is None else expected.unionByName(late)
-    start_late_alerts(streams, f"{scratch_dir}/alerts").awaitTermination()
-    got = read_alerts(spark, f"{scratch_dir}/alerts")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    alerts = LateAlerts(spark, f"{scratch_dir}/alerts")
+    alerts.start(streams).awaitTermination()
+    expected = sorted(map(tuple, expected.collect()))
+    assert sorted(map(tuple, alerts.read().collect())) == expected
+    # A batch that is processed again, as after a stop, raises nothing new.
+    alerts.apply_batch(alerts._sightings().withColumn("Loaded", F.col("first_loaded")).where("batch = '1'"), 1)
+    assert sorted(map(tuple, alerts.read().collect())) == expected
