@@ -6,8 +6,8 @@ spelling variants split. ``player_identity_resolution`` rebuilds persons:
 * names with the same folded key (Unicode NFC, lower case, spaces normalised)
   that play in the same line are one name; where it stands several times in one
   club's match, it stands for that many persons;
-* a stint is such a name's time at one club, and ends when the name is missing
-  for more than a season;
+* a stint is such a name's time at one club, and ends when the name misses more
+  than a year and a season's worth of the club's matches;
 * a stint follows another if, of all the name's stints, only one ended in that
   year and only one began in the year of the move. Where several did, nobody can
   tell who went where, and they stay apart.
@@ -29,14 +29,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.names import full_name, name_key
+from matchmart.operators.keys import join_null_safe
 from matchmart.plans.star import current_feed
 from matchmart.schemas import KEEPER_APPS, PLAYER_APPS
 from matchmart.session import reuse
 
-#: Days without a match after which a name has left its club.
-ABSENCE = 400
+#: Days, and matches of the club, that a name has to miss to have left it. Days
+#: alone would end a stint wherever the feed holds few matches of a club.
+ABSENCE, MISSED = 400, 40
 #: Years after the one in which a stint ended that its successor may begin in.
-MOVE_YEARS = 2
+MOVE_YEARS = 3
 NAME = ["name_key", "Line"]
 
 
@@ -52,10 +54,13 @@ def named_appearances(current_apps: DataFrame) -> DataFrame:
 def player_stints(appearances: DataFrame) -> DataFrame:
     """One row per stint: its dates, appearances and the spellings used."""
     at_club = [*NAME, "Club", "place"]
-    matches = (appearances.repartition(*at_club).groupBy(*at_club, "MatchDate")
-               .agg(F.collect_set("fullname").alias("spellings")))
+    games = (appearances.select("Club", "MatchDate").distinct()
+             .withColumn("game", F.row_number().over(Window.partitionBy("Club").orderBy("MatchDate"))))
+    matches = (join_null_safe(appearances, games, ["Club", "MatchDate"]).repartition(*at_club)
+               .groupBy(*at_club, "MatchDate", "game").agg(F.collect_set("fullname").alias("spellings")))
     order = Window.partitionBy(*at_club).orderBy("MatchDate")
-    back = F.datediff("MatchDate", F.lag("MatchDate").over(order)) > ABSENCE
+    back = ((F.datediff("MatchDate", F.lag("MatchDate").over(order)) > ABSENCE)
+            & (F.col("game") - F.lag("game").over(order) > MISSED))
     return (matches.withColumn("_back", back).withColumn("_stint", F.count_if("_back").over(order))
             .groupBy(*at_club, "_stint")
             .agg(F.min("MatchDate").alias("first_date"), F.max("MatchDate").alias("last_date"),

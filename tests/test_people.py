@@ -25,6 +25,9 @@ def persons(spark):
     play("Cai", "Orr", "A", 2001, 2002)              # leaves and returns
     play("Cai", "Orr", "B", 2003, 2004)
     play("Cai", "Orr", "A", 2005, 2006)
+    for day in range(1, 29):                         # while A plays two seasons without
+        play("Al", "Reg", "A", 2003, Date=f"4/{day}/2003")
+        play("Al", "Reg", "A", 2004, Date=f"4/{day}/2004")
     play("Di", "Ek", "A", 2001, 2002, line="GK")     # listed in both feeds
     play("Ilo", "Varenko", "A", 2001, 2002, 2003)    # two careers that overlap throughout
     play("Ilo", "Varenko", "B", 2002, 2003, 2004, 2005)
