@@ -327,9 +327,14 @@ def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataF
 
 
 def page_archive_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, then list what the archives hold."""
+    """Archive all pages, then list what the archives hold. Size and digest of a
+    response are those of the payload read back; a revisit has them in its header."""
     path = run_folder(spark, "warc")
     write_archives(to_records(spark.read.parquet(f"{folder}/pages.parquet"), "page_id", "url", "html"), path)
-    return read_archives(spark, path, payload=False).select(
-        page_key("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        page_key("refers_to").alias("refers_to"))
+    stored = F.col("record_type") == "response"
+    payload = F.coalesce("payload", F.lit("").cast("binary"))
+    return read_archives(spark, path).select(
+        page_key("record_id").alias("page_id"),
+        F.when(stored, F.length(payload).cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(stored, payload_digest(payload)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", page_key("refers_to").alias("refers_to"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import os
 import random
 from collections import Counter
@@ -185,3 +187,14 @@ def test_archives(spark, scratch_dir):
     for payload in (True, False):
         found = Counter(r.record_id for r in warc.read_archives(spark, other, payload).collect())
         assert found == dict.fromkeys(rows, 2)
+
+
+def test_archived_pages_against_plain_python(spark, scratch_dir):
+    html = {1: "same", 2: "same", 3: None, 4: "", 5: "é\n", 6: "same", 7: "x" * 200_000}
+    spark.createDataFrame([(i, "u", h) for i, h in html.items()], "page_id long, url string, html string").write.parquet(
+        f"{scratch_dir}/pages.parquet")
+    payloads = {i: (h or "").encode() for i, h in html.items()}
+    last = {payload: i for i, payload in payloads.items()}
+    expected = {(i, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode(), "response" if last[p] == i else "revisit",
+                 None if last[p] == i else last[p]) for i, p in payloads.items()}
+    assert set(map(tuple, warc.page_archive_job(spark, scratch_dir).collect())) == expected
