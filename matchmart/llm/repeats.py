@@ -1,9 +1,12 @@
 """Removal of long passages that occur more than once.
 
 A passage is a string of ``LENGTH`` bytes. Equal passages have the same least
-hash among their shorter substrings, their anchor, so only passages whose
-anchor occurs again can repeat. These few are compared by their own hashes,
-those of one anchor in one task, and every byte inside a repeated one goes.
+hash among their shorter substrings, their anchor, so only stretches of text
+whose anchor occurs again can hold repeated passages. The stretches of an anchor
+meet in one task. There their suffixes are sorted into a Burrows-Wheeler
+transform, of which only the ends of its runs are kept: the matches found there
+give the matching statistics of every other place. Every byte inside a match of
+``LENGTH`` bytes or more goes.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +28,18 @@ from matchmart.session import reuse
 LENGTH = 400
 #: Bytes of the substrings that anchors are chosen from.
 GRAM = 64
+#: An anchor used more often than this is split by longer substrings of the
+#: passages around it, so that a line shared by very many texts is no single key.
+BUSY, FINE_GRAM = 1_000, 320
 #: Bytes of one text that are hashed at a time.
 CHUNK = 1 << 20
-#: Passages compared in one task, and before the shuffle, at most about this many.
+#: Passages compared in one task, at most about this many.
 TOGETHER = 2_000_000
+#: Bytes of text that one index holds, or more if one anchor has more, and that
+#: are searched for equal stretches before the shuffle.
+INDEXED = 1 << 20
+#: Stands after each stretch in an index; no byte of UTF-8 has this value.
+END = 0xFF
 #: Rows up to which a table is broadcast rather than shuffled.
 BROADCAST_ROWS = 500_000
 PLACE = np.uint64((1 << 21) - 1)
@@ -83,14 +95,15 @@ def _chunks(text: str) -> Iterator[tuple[int, np.ndarray]]:
 RUN = ("anchor", "uses", "start", "count")
 
 
-def _anchor_runs(grams: np.ndarray, at: int) -> tuple[np.ndarray, ...]:
-    """Runs of passages, by the least gram in each. The low bits hold the
-    gram's place, counted from the left and from the right, so that the first
-    and the last of equal grams are both known."""
+def _anchor_runs(sums: np.ndarray, at: int, size: int = GRAM) -> tuple[np.ndarray, ...]:
+    """Runs of passages, by the least gram of ``size`` bytes in each. The low
+    bits hold the gram's place, counted from the left and from the right, so
+    that the first and the last of equal grams are both known."""
+    grams = _hashes(sums, size)
     places = np.arange(len(grams), dtype=np.uint64)
     high = grams & ~PLACE
-    left = _least(high | places, LENGTH - GRAM + 1)
-    right = _least(high | (PLACE - places), LENGTH - GRAM + 1)
+    left = _least(high | places, LENGTH - size + 1)
+    right = _least(high | (PLACE - places), LENGTH - size + 1)
     least = left & ~PLACE
     first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     count = np.diff(np.r_[first, len(least)])
@@ -106,7 +119,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = body.as_py() or ""
             raw = text.encode("utf-8", "replace")
             found = [(np.empty(0, np.int64),) * len(RUN)]
-            found += [_anchor_runs(_hashes(sums, GRAM), at) for at, sums in _chunks(text)]
+            found += [_anchor_runs(sums, at) for at, sums in _chunks(text)]
             rows["digest"].append(hashlib.md5(raw).digest())
             rows["n_bytes"].append(len(raw))
             for name, parts in zip(RUN, zip(*found)):
@@ -118,83 +131,164 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "n_bytes": pa.array(rows["n_bytes"], pa.int64()), **arrays})
 
 
-PASSAGES = "id long, anchor long, start long, count long, hashes binary"
+STRETCHES = "id long, anchor long, uses long, start long, count long, body binary"
 
 
-def _runs(ids: np.ndarray, anchors: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First places and lengths of runs of consecutive passages."""
-    if not len(ids):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    first = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (anchors[1:] != anchors[:-1])
-                                 | (starts[1:] != starts[:-1] + 1)])
-    return first, np.diff(np.r_[first, len(ids)])
+def _first_of_equal(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """From rows like ``STRETCHES``: the first of each different stretch, and
+    all that have an equal one. Stretches are equal if all their bytes are."""
+    first, again = {}, {}
+    for i, row in enumerate(rows):
+        lead = first.setdefault(row[-1], i)
+        if lead != i:
+            again[lead] = again[i] = None
+    return [rows[i] for i in first.values()], [rows[i] for i in again]
 
 
-def _rows(ids, anchors, starts, hashes=None) -> pa.RecordBatch:
-    first, count = _runs(ids, anchors, starts)
-    held = [None] * len(first) if hashes is None else [
-        hashes[a:a + n].tobytes() for a, n in zip(first.tolist(), count.tolist())]
-    return pa.RecordBatch.from_pydict({
-        "id": ids[first], "anchor": anchors[first], "start": starts[first], "count": count,
-        "hashes": pa.array(held, pa.binary())})
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each hash occurs again, and whether it is the first of its kind."""
-    _, first, back, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    leads = np.zeros(len(hashes), bool)
-    leads[first] = True
-    return count[back] > 1, leads
+def _schema(columns: str) -> pa.Schema:
+    kinds = {"long": pa.int64(), "binary": pa.binary()}
+    return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, columns.split(", "))])
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the passages at repeated anchors. Passages that repeat within
-    a batch are settled here (rows without hashes), and only the first of each
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text around repeated anchors. Equal stretches that stand close
+    together are settled here (rows without ``body``) and only the first of them
     travels on, so a passage in very many texts never meets in one task."""
-    def settle(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
-        ids, anchors, starts, hashes = (np.concatenate(column) for column in zip(*parts))
-        again, leads = _repeated(_mixed(hashes + anchors.view(np.uint64)))
-        yield _rows(ids[again], anchors[again], starts[again])
-        yield _rows(ids[leads], anchors[leads], starts[leads], hashes[leads])
+    schema = _schema(STRETCHES)
 
-    parts, held = [], 0
+    def settle(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        different, equal = _first_of_equal(rows)
+        yield _batch(different + [(*row[:-1], None) for row in equal], schema)
+
+    rows, held = [], 0
     for batch in batches:
-        for i, body, runs in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("runs")):
-            runs = runs.values.flatten()
-            anchor, start, count = (column.to_numpy() for column in runs)
-            order = np.argsort(start)
-            anchor, start, count = anchor[order], start[order], count[order]
-            for at, sums in _chunks(body.as_py()):
-                here = (start >= at) & (start < at + CHUNK)
-                if here.any():
-                    n = count[here]
-                    places = np.repeat(start[here] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    parts.append((np.full(len(places), i), np.repeat(anchor[here], n), places,
-                                  _hashes(sums, LENGTH)[places - at]))
-                    held += len(places)
-                if held > TOGETHER:
-                    yield from settle(parts)
-                    parts, held = [], 0
-    if parts:
-        yield from settle(parts)
+        for i, text, runs in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("runs").to_pylist()):
+            data = text.as_py().encode("utf-8", "replace")
+            for run in runs:
+                parts = [(run["anchor"], run["uses"], run["start"], run["count"])]
+                if run["busy"]:
+                    around = np.frombuffer(data, np.uint8, run["count"] + LENGTH - 1, run["start"])
+                    fine = _anchor_runs(_sums(around), run["start"], FINE_GRAM)
+                    parts = zip(*(column.tolist() for column in fine))
+                for anchor, uses, start, count in parts:
+                    rows.append((i, anchor, uses, start, count, data[start:start + count + LENGTH - 1]))
+                    held += count + LENGTH
+                if held > INDEXED:
+                    yield from settle(rows)
+                    rows, held = [], 0
+    yield from settle(rows)
+
+
+def _sorted_suffixes(data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Places of ``data`` in the order of the text that follows them, up to the
+    end of their stretch, ``left`` bytes away; equal ones stand in text order.
+    Also, for 8, 16, 32 ... bytes, numbers that are equal where these bytes are.
+    """
+    size = len(data)
+    keys = np.r_[data, np.zeros(8, np.uint8)].astype(np.uint64)
+    for width in (1, 2, 4):
+        keys = (keys << np.uint64(8 * width)) | np.r_[keys[width:], np.zeros(width, np.uint64)]
+    keys = keys[:size]
+    short = left < 7  # what stands after the end of a stretch is no part of it
+    keys[short] &= ~np.uint64(0) << (56 - 8 * left[short]).astype(np.uint64)
+    order = np.argsort(keys)
+    ranks, numbers, width = np.empty(size, np.int64), [], 8
+    open_, ordered = np.arange(size), keys[order]
+    while True:
+        # ``open_``: ranks that are not settled; ``ordered``: what they were sorted by.
+        new = np.r_[True, ordered[1:] != ordered[:-1]]
+        ranks[order[open_]] = open_[np.maximum.accumulate(np.where(new, np.arange(len(open_)), 0))]
+        numbers.append(ranks.astype(np.int32))
+        tied = ~(new & np.r_[new[1:], True])
+        open_ = open_[tied]
+        if not len(open_):
+            return order, numbers
+        places = order[open_]
+        following = np.where(left[places] < width, places, ranks[np.minimum(places + width, size - 1)])
+        by = (ranks[places] << 32) | following
+        turn = np.argsort(by)
+        order[open_], ordered, width = places[turn], by[turn], 2 * width
+
+
+def _common(data: np.ndarray, numbers: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many bytes are equal from each place in ``one`` and ``other`` on."""
+    length, last = np.zeros(len(one), np.int64), len(data) - 1
+    for level in range(len(numbers) - 1, -1, -1):
+        same = numbers[level][np.minimum(one + length, last)] == numbers[level][np.minimum(other + length, last)]
+        length += np.where(same, 8 << level, 0)
+    going = np.ones(len(one), bool)
+    for _ in range(7):
+        going &= data[np.minimum(one + length, last)] == data[np.minimum(other + length, last)]
+        length += going
+    return length
+
+
+def matching_statistics(stretches: list[bytes]) -> np.ndarray:
+    """For each byte of the stretches, each followed by one more place, the
+    length of the longest match that starts there and also elsewhere in them;
+    0 where it is shorter than ``LENGTH``.
+
+    Where neighbours in the sorted order follow the same byte, so do the matches
+    one byte further left, which are longer by one. So only matches at the ends
+    of runs in the transform are measured; from there they shrink byte by byte.
+    """
+    data = np.frombuffer(b"".join(body + bytes([END]) for body in stretches), np.uint8)
+    ends = np.cumsum([len(body) + 1 for body in stretches]) - 1
+    left = np.repeat(ends, np.diff(np.r_[-1, ends])) - np.arange(len(data))
+    order, numbers = _sorted_suffixes(data, left)
+    transform = data[order - 1]
+    heads = np.flatnonzero((transform[1:] != transform[:-1]) | (transform[1:] == END)) + 1
+    one, other = order[heads - 1], order[heads]
+    level = min(len(numbers), LENGTH.bit_length() - 3) - 1
+    near = (numbers[level][one] == numbers[level][other]) & (np.minimum(left[one], left[other]) >= LENGTH)
+    one, other = one[near], other[near]
+    length = np.minimum(_common(data, numbers, one, other), np.minimum(left[one], left[other]))
+    long = length >= LENGTH
+    reach = np.zeros(len(data), np.int64)
+    for places in (one[long], other[long]):
+        np.maximum.at(reach, places, places + length[long])
+    found = np.maximum.accumulate(reach) - np.arange(len(data))
+    return np.where(found >= LENGTH, found, 0)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of repeated passages, of all that share a task."""
-    ids, anchors, starts, counts, hashes = [], [], [], [], []
+    """Runs of repeated passages, of all stretches that share a task."""
+    spans = ["id", "start", "count"]
+    schema = _schema("id long, start long, count long")
+    rows = []
     for batch in batches:
-        settled = batch.column("hashes").is_null()
-        yield batch.filter(settled).select(["id", "start", "count"])
-        open_ = batch.filter(pa.compute.invert(settled))
-        for column, into in zip(("id", "anchor", "start", "count"), (ids, anchors, starts, counts)):
-            into.append(open_.column(column).to_numpy())
-        hashes += open_.column("hashes").to_pylist()
-    if hashes:
-        count = np.concatenate(counts)
-        offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        id_, anchor, start = (np.repeat(np.concatenate(x), count) for x in (ids, anchors, starts))
-        again, _ = _repeated(_mixed(np.frombuffer(b"".join(hashes), np.uint64) + anchor.view(np.uint64)))
-        yield _rows(id_[again], anchor[again], (start + offset)[again]).select(["id", "start", "count"])
+        settled = batch.column("body").is_null()
+        yield batch.filter(settled).select(spans)
+        rows += zip(*(column.to_pylist() for column in batch.filter(pa.compute.invert(settled)).columns))
+    different, equal = _first_of_equal(rows)
+    yield _batch([(row[0], row[3], row[4]) for row in equal], schema)
+    different.sort(key=lambda row: row[1])
+    group, held = [], 0
+    for _, same in groupby(different, key=lambda row: row[1]):
+        same = list(same)
+        if sum(row[2] for row in same) > 1:  # else the anchor is left only once
+            group += same
+            held += sum(len(row[-1]) for row in same)
+        if held > INDEXED:
+            yield _batch(_repeated(group), schema)
+            group, held = [], 0
+    if group:
+        yield _batch(_repeated(group), schema)
+
+
+def _repeated(rows: list[tuple]) -> list[tuple[int, int, int]]:
+    """(id, start, count) of the runs of repeated passages in these stretches."""
+    found = matching_statistics([row[-1] for row in rows]) > 0
+    edges = np.flatnonzero(np.diff(np.r_[False, found, False]))
+    begins = np.cumsum([0] + [len(row[-1]) + 1 for row in rows])
+    of = np.searchsorted(begins, edges[::2], "right") - 1
+    return [(rows[k][0], rows[k][3] + a, n) for k, a, n in zip(
+        of.tolist(), (edges[::2] - begins[of]).tolist(), (edges[1::2] - edges[::2]).tolist())]
 
 
 def _bounded(rows: DataFrame) -> DataFrame:
@@ -217,12 +311,13 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         F.min("id").alias("id"), F.count("*").alias("copies"))
     leaders = anchored.select("id", F.explode(F.arrays_zip(*RUN)).alias("run")).join(
         copies.select("id"), "id", "left_semi").select("id", "run.*")
-    again = leaders.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor")
+    again = leaders.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select(
+        "anchor", (F.col("uses") > BUSY).alias("busy"))
     candidates = reuse(leaders.join(again, "anchor").groupBy("id").agg(
-        F.collect_list(F.struct("anchor", "start", "count")).alias("runs")))
+        F.collect_list(F.struct("anchor", "uses", "start", "count", "busy")).alias("runs")))
     passages = candidates.agg(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: n + run["count"]))).first()[0]
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil((passages or 0) / TOGETHER))
-    repeated = (rows.join(_bounded(candidates), "id").select("id", "text", "runs").mapInArrow(_passages, PASSAGES)
+    repeated = (rows.join(_bounded(candidates), "id").select("id", "text", "runs").mapInArrow(_stretches, STRETCHES)
                 .repartition(tasks, "anchor").mapInArrow(_compared, "id long, start long, count long"))
     spans = repeated.groupBy("id").agg(F.collect_list(F.struct(
         "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("end"))).alias("spans"))
@@ -266,6 +361,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def repeats_job(spark: SparkSession, folder: str) -> DataFrame:
-    """What removal of repeated passages leaves of every document."""
+    """What removal of repeated passages leaves of every document, and whether
+    it held any."""
     return remove_repeats(documents(spark, folder)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_repeats"))

@@ -124,7 +124,8 @@ def test_no_link_between_groups_is_left_out(spark):
     assert {r.doc_id: r.group_id for r in rows} == dict(enumerate(expected))
 
 
-def test_repeated_passages(docs):
+def assert_repeats_removed(docs):
+    """Compares what is left with a search for every passage in every text."""
     length, texts = repeats.LENGTH, {i: t.encode() for i, t in texts_of(docs).items()}
     seen = Counter(hash(t[s:s + length]) for t in texts.values() for s in range(len(t) - length + 1))
     for row in repeats.remove_repeats(docs).collect():
@@ -135,6 +136,28 @@ def test_repeated_passages(docs):
         assert bytes(row.kept) == bytes(b for i, b in enumerate(text) if i not in covered)
 
 
+def test_repeated_passages(docs):
+    assert_repeats_removed(docs)
+
+
+def test_a_line_in_very_many_texts(spark):
+    line, passage = prose(1, 70), prose(2, 110)  # the line is shorter than a passage
+    assert len(line) < repeats.LENGTH < len(passage)
+    texts = [f"{prose(10 + i, 60)} {passage if i % 5 == 0 else line} {prose(9000 + i, 60)}" for i in range(1500)]
+    assert_repeats_removed(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+
+
+def test_matching_statistics():
+    length = repeats.LENGTH
+    for seed in range(12):
+        chosen = random.Random(seed)
+        base = bytes(chosen.choice(b"ab" if seed % 3 else b"a") for _ in range(1500))
+        bodies = [base[chosen.randrange(700):chosen.randrange(750, 1500)] + bytes([97 + k % 2]) * k for k in range(5)]
+        seen = Counter(b[i:i + length] for b in bodies for i in range(len(b) - length + 1))
+        expected = [i + length <= len(b) and seen[b[i:i + length]] > 1 for b in bodies for i in range(len(b) + 1)]
+        assert (repeats.matching_statistics(bodies) > 0).tolist() == expected
+
+
 def test_byte_pairs_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
