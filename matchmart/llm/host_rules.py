@@ -2,8 +2,8 @@
 
 Each document is measured by simple rules on its words, symbols and lines.
 Failures are counted by host, each host's failure rate is shrunk towards the
-rate of all hosts, and a host whose shrunk rate is too high takes all its
-documents down.
+rate of all hosts, and a host whose shrunk rate lies far above that of usual
+hosts takes all its documents down.
 """
 
 from __future__ import annotations
@@ -23,8 +23,13 @@ MAX_REPEATED = 0.5
 MAX_SYMBOLS = 0.1
 MAX_DUPLICATE_LINES = 0.5
 WORD_LENGTH = (2.0, 15.0)
-#: A host is rejected when its shrunk failure rate is above this.
-MAX_HOST_RATE = 0.5
+#: A host is rejected when its failure rate lies above that of the median host
+#: by this many standard deviations of usual hosts, and by this much at least.
+DEVIATIONS, LEAST_EXCESS = 3.0, 0.2
+#: Standard deviations in a median absolute deviation, for a normal spread.
+NORMAL = 1.4826
+#: Bytes of host rates that are broadcast; more are joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
 #: Bounds of the prior's weight, in documents.
 PRIOR_WEIGHT = (2.0, 1000.0)
 
@@ -95,43 +100,52 @@ def rule_failed() -> Column:
 
 
 def host_rates(judged: DataFrame, host: str, failed: str = "rule_failed") -> DataFrame:
-    """One row per host: documents, failures and the shrunk failure rate.
+    """One row per host: documents, failures, the shrunk failure rate and
+    whether the host is rejected.
 
     The beta prior is fitted to the hosts by the method of moments: its mean
-    is the failure rate of all documents, its weight grows as hosts agree.
-    Only that one row of moments comes to the driver.
+    is the failure rate of all documents, its weight grows as hosts agree. The
+    limit follows from the median host and the median distance to it, which a
+    few bad hosts do not move. A host is rejected only if both its shrunk and
+    its own rate are above the limit, so others' failures never condemn it.
+    Only one row of moments and one distance come to the driver.
     """
-    hosts = (judged.where(F.col(host).isNotNull()).groupBy(host)
+    hosts = reuse(judged.where(F.col(host).isNotNull()).groupBy(host)
              .agg(F.count("*").alias("host_documents"),
                   F.sum(F.col(failed).cast("long")).alias("host_failures")))
     rate = F.col("host_failures") / F.col("host_documents")
     moments = hosts.agg((F.sum("host_failures") / F.sum("host_documents")).alias("mean"),
                         F.var_pop(rate).alias("spread"),
-                        F.avg(1 / F.col("host_documents")).alias("noise")).first()
+                        F.avg(1 / F.col("host_documents")).alias("noise"),
+                        F.percentile_approx(rate, F.lit(0.5)).alias("median"),
+                        F.sum(F.octet_length(F.col(host).cast("string")) + 64).alias("bytes")).first()
+    median = moments["median"] or 0.0
+    distance = hosts.agg(F.percentile_approx(F.abs(rate - median), F.lit(0.5))).first()[0] or 0.0
+    limit = median + max(LEAST_EXCESS, DEVIATIONS * NORMAL * distance)
     mean = moments["mean"] or 0.0
     own = mean * (1 - mean)
     between = (moments["spread"] or 0.0) - own * (moments["noise"] or 0.0)
     low, high = PRIOR_WEIGHT
     weight = min(high, max(low, own / between - 1)) if between > 0 else high
-    return hosts.withColumn(
+    rates = hosts.withColumn(
         "host_rate", (F.col("host_failures") + mean * weight) / (F.col("host_documents") + weight))
+    rates = rates.withColumn("host_rejected", F.least("host_rate", rate) > limit)
+    return F.broadcast(rates) if (moments["bytes"] or 0) <= BROADCAST_BYTES else rates
 
 
 def apply_host_rules(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """``docs`` without its text, with measures, rule results and ``kept``.
 
-    A document is kept if it fails no rule and its host's shrunk failure rate
-    is at most ``MAX_HOST_RATE``. Documents with a null host are judged by the
+    A document is kept if it fails no rule and its host is not rejected. Documents with a null host are judged by the
     rules alone; an empty table gives an empty result. The measures are stored
     once, so texts are read once for both the host counts and the result.
     """
     measured = reuse(
-        measure_text(docs, text).drop(text, "host_documents", "host_failures", "host_rate")
+        measure_text(docs, text).drop(text, "host_documents", "host_failures", "host_rate", "host_rejected")
         .withColumns({"base_failed": too_short_or_repetitive(), "rule_failed": rule_failed()}))
     rates = host_rates(measured, host)
     return (measured.join(rates, host, "left")
-            .withColumn("kept", ~F.col("rule_failed")
-                        & (F.coalesce(F.col("host_rate"), F.lit(0.0)) <= MAX_HOST_RATE)))
+            .withColumn("kept", ~F.col("rule_failed") & ~F.coalesce("host_rejected", F.lit(False))))
 
 
 def host_rules_job(spark: SparkSession, folder: str) -> DataFrame:

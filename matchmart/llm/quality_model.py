@@ -54,13 +54,14 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label"):
     """A factorisation machine for ``label`` (1: good, 0: poor).
 
     ``labelled`` should hold at most about ``FIT_ROWS`` rows; null labels are
-    ignored. None if only one of the labels occurs.
+    ignored. If only one of the labels occurs, that label; None if neither does.
     """
     rows = _vectors(labelled.where(F.col(label).isin(0, 1)).select(F.col(text), F.col(label).cast("double")), text)
     rows = rows.select("_features", label).repartition(8).persist()
     try:
-        if rows.select(label).distinct().count() < 2:
-            return None
+        found = [row[0] for row in rows.select(label).distinct().collect()]  # 0.0, 1.0 or both
+        if len(found) < 2:
+            return found[0] if found else None
         return FMClassifier(featuresCol="_features", labelCol=label, factorSize=4, maxIter=40, stepSize=0.1,
                             regParam=0.01, initStd=0.05, seed=11).fit(rows)
     finally:
@@ -69,9 +70,10 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label"):
 
 def score_quality(docs: DataFrame, model, text: str = "text") -> DataFrame:
     """``docs`` with ``score``, the chance from 0 to 1 that a document is good.
-    Without a model every document scores 1. A column ``score`` is replaced."""
-    if model is None:
-        return docs.withColumn("score", F.lit(1.0))
+    A number in place of the model is every document's score, and without
+    either all score 1. A column ``score`` is replaced."""
+    if model is None or isinstance(model, float):
+        return docs.withColumn("score", F.lit(1.0 if model is None else model))
     model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_probability")
     return (model.transform(_vectors(docs, text))
             .withColumn("score", F.get(vector_to_array("_probability"), F.lit(1)))

@@ -40,8 +40,9 @@ TOGETHER = 2_000_000
 INDEXED = 1 << 20
 #: Stands after each stretch in an index; no byte of UTF-8 has this value.
 END = 0xFF
-#: Rows up to which a table is broadcast rather than shuffled.
-BROADCAST_ROWS = 500_000
+#: Bytes up to which a table is broadcast rather than shuffled, taking this
+#: many for a row and for each element of its array.
+BROADCAST_BYTES, ROW_BYTES = 64 << 20, 64
 PLACE = np.uint64((1 << 21) - 1)
 BASE = 0x9E3779B97F4A7C15
 
@@ -291,9 +292,10 @@ def _repeated(rows: list[tuple]) -> list[tuple[int, int, int]]:
         of.tolist(), (edges[::2] - begins[of]).tolist(), (edges[1::2] - edges[::2]).tolist())]
 
 
-def _bounded(rows: DataFrame) -> DataFrame:
-    """``rows`` marked for broadcast if there are few enough."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def _bounded(rows: DataFrame, array: str) -> DataFrame:
+    """``rows`` marked for broadcast if they are small, arrays included."""
+    held = rows.agg(F.sum(1 + F.greatest(F.size(array), F.lit(0)))).first()[0] or 0
+    return F.broadcast(rows) if held * ROW_BYTES <= BROADCAST_BYTES else rows
 
 
 def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -317,7 +319,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         F.collect_list(F.struct("anchor", "uses", "start", "count", "busy")).alias("runs")))
     passages = candidates.agg(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: n + run["count"]))).first()[0]
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil((passages or 0) / TOGETHER))
-    repeated = (rows.join(_bounded(candidates), "id").select("id", "text", "runs").mapInArrow(_stretches, STRETCHES)
+    repeated = (rows.join(_bounded(candidates, "runs"), "id").select("id", "text", "runs").mapInArrow(_stretches, STRETCHES)
                 .repartition(tasks, "anchor").mapInArrow(_compared, "id long, start long, count long"))
     spans = repeated.groupBy("id").agg(F.collect_list(F.struct(
         "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("end"))).alias("spans"))
@@ -354,7 +356,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = reuse(find_repeats(docs, key, text))
     hit = found.where(F.col("copied") | F.col("spans").isNotNull()).select("id", "copied", "spans")
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    cut = (rows.join(_bounded(hit), "id", "left").select("id", "text", "copied", "spans")
+    cut = (rows.join(_bounded(hit, "spans"), "id", "left").select("id", "text", "copied", "spans")
            .mapInArrow(_cut, "id long, kept binary, n_removed long, n_spans long"))
     return cut.select(F.col("id").alias(key), (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
                       "kept", "n_removed", "n_spans")

@@ -3,13 +3,15 @@
 Terms are word beginnings that labelled toxic documents use in many different
 contexts and clean ones do not. They stand in a trie; each new word runs
 through it together with a Levenshtein automaton, so that words one edit away
-from a longer term are found too. Hits inside quotation marks are counted apart
+from a longer term are found too. Words too short for that are terms as a
+whole. Hits inside quotation marks are counted apart
 from the others, and a logistic model weighs the counts.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +25,8 @@ from matchmart.llm.quality_model import held_out, sample_labels
 
 #: Labelled documents that the lexicon and the weights are learned from, at most about this many.
 FIT_ROWS = 10_000
+#: Letters of a term that stands for all words beginning with it. Shorter words
+#: are terms that only match the same word.
 TERM_LENGTHS = (4, 12)
 #: A term needs this many different contexts in toxic documents, and this
 #: share of all its contexts must be in toxic ones. Below the second share it
@@ -31,7 +35,6 @@ MIN_CONTEXTS, MIN_SHARE, SURE_SHARE = 5, 0.6, 0.95
 #: Contexts over occurrences; words of fixed phrases keep their context. An
 #: occurrence that copies repeat with the words around it counts once.
 MIN_VARIETY = 0.2
-MAX_TERMS = 5_000
 #: Terms of at least this length may be misspelled by one edit.
 TOLERANT_LENGTH = 5
 #: Words on either side of a hit in which quotation marks count, and by which
@@ -39,11 +42,14 @@ TOLERANT_LENGTH = 5
 CONTEXT = 4
 KNOWN_WORDS = 1_000_000
 OPENING, CLOSING = "\"'“„«‘‚‹", "\"'”“»’‘›"
+#: What stands between the parts of a compound such as one with a hyphen.
+MARKS = re.compile(r"[\W_]+")
 COUNTS = ("plain", "misspelled", "doubtful", "quoted")
 
 
 def learn_terms(labelled: DataFrame) -> dict[str, bool]:
-    """At most ``MAX_TERMS`` terms from rows of (text, label), and whether each is sure."""
+    """Terms from rows of (text, label), and whether each is sure. Their number
+    is bounded by that of the rows, as each needs contexts of its own."""
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
     used = labelled.select("label", words.alias("words")).select("label", F.explode(F.transform(
         "words", lambda w, i: F.struct(w.alias("word"), F.xxhash64(
@@ -54,23 +60,23 @@ def learn_terms(labelled: DataFrame) -> dict[str, bool]:
                 .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"),
                                      F.sum("uses").alias("uses")))
     low, high = TERM_LENGTHS
-    starts = F.transform(F.sequence(F.lit(low), F.least(F.lit(high), F.length("word"))),
+    starts = F.transform(F.sequence(F.least(F.lit(low), F.length("word")), F.least(F.lit(high), F.length("word"))),
                          lambda n: F.substring("word", F.lit(1), n))
-    found = (contexts.where(F.length("word") >= low).select(F.explode(starts).alias("term"), "toxic", "all", "uses")
+    found = (contexts.select(F.explode(starts).alias("term"), "toxic", "all", "uses")
              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"), F.sum("uses").alias("uses"))
              .where((F.col("toxic") >= MIN_CONTEXTS) & (F.col("toxic") >= MIN_SHARE * F.col("all"))
                     & (F.col("all") >= MIN_VARIETY * F.col("uses")))
-             .orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).collect())
+             .collect())
     counts = {row["term"]: row["toxic"] for row in found}
     sure = {row["term"]: row["toxic"] >= SURE_SHARE * row["all"] for row in found}
-    chosen = []
-    for term in sorted(counts, key=len):
-        if term[:-1] in counts and counts[term] < 0.9 * counts[term[:-1]]:
+    chosen = {term for term in counts if len(term) < low}
+    for term in sorted(counts.keys() - chosen, key=len):
+        shorter = term[:-1] if len(term) > low else None
+        if shorter in counts and counts[term] < 0.9 * counts[shorter]:
             continue  # one ending of several: the shorter term stands for all
-        if chosen and term[:-1] in chosen:
-            chosen.remove(term[:-1])
-        if not any(term.startswith(c) for c in chosen):
-            chosen.append(term)
+        chosen.discard(shorter)
+        if not any(term[:n] in chosen for n in range(low, len(term))):
+            chosen.add(term)
     return {term: sure[term] for term in sorted(chosen)}
 
 
@@ -80,26 +86,33 @@ class Lexicon(dict):
     def __init__(self, terms: dict[str, bool], tolerant: set[str]):
         super().__init__()
         self.trie: dict = {}
-        for term in terms:
+        self.whole = {t: 1 if sure else 3 for t, sure in terms.items() if len(t) < TERM_LENGTHS[0]}
+        for term in terms.keys() - self.whole.keys():
             node = self.trie
             for letter in term:
                 node = node.setdefault(letter, {})
             node[""] = (1 if terms[term] else 3, term in tolerant)
-        self.heads = {t[:2] for t in terms}
+        self.heads = {t[:2] for t in terms if t not in self.whole}
         self.middles = {t[2:4] for t in tolerant}
 
     def __reduce__(self):
-        return _restored, (self.trie, self.heads, self.middles)
+        return _restored, (self.trie, self.whole, self.heads, self.middles)
 
     def __missing__(self, raw: str) -> int:
         if len(self) > KNOWN_WORDS:
             self.clear()
         word = raw.strip(".,;:!?()[]{}*#$%&|<>/\\" + OPENING + CLOSING)
+        parts = [word] if word.isalnum() else [word, *MARKS.split(word)]
+        self[raw] = found = min(filter(None, map(self.kind, parts)), default=0)
+        return found
+
+    def kind(self, word: str) -> int:
+        if word in self.whole:
+            return self.whole[word]
         # One edit leaves either the first two letters or the next two whole.
         middles = self.middles
         near = (word[:2] in self.heads or word[1:3] in middles or word[2:4] in middles or word[3:5] in middles)
-        self[raw] = found = self.search(word) if near else 0
-        return found
+        return self.search(word) if near else 0
 
     def search(self, word: str) -> int:
         """Run ``word`` through trie and automaton together. A state is a trie
@@ -127,9 +140,9 @@ class Lexicon(dict):
         return best
 
 
-def _restored(trie: dict, heads: set[str], middles: set[str]) -> Lexicon:
+def _restored(trie: dict, whole: dict[str, int], heads: set[str], middles: set[str]) -> Lexicon:
     lexicon = Lexicon({}, set())
-    lexicon.trie, lexicon.heads, lexicon.middles = trie, heads, middles
+    lexicon.trie, lexicon.whole, lexicon.heads, lexicon.middles = trie, whole, heads, middles
     return lexicon
 
 

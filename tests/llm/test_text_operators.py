@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -55,6 +56,30 @@ def test_host_rules(docs):
     assert rows[5].kept and rows[5].n_words == 300
 
 
+def test_a_bad_host_takes_its_documents_down(spark):
+    # Hosts and texts are made up for the test. The bad host has two thirds of all rows.
+    rows = [(i, prose(i, 60), f"host{i % 10}") for i in range(100)]
+    rows += [(100 + i, prose(100 + i, 60 if i % 4 == 0 else 5), "bad") for i in range(200)] + [(300, prose(300, 60), None)]
+    kept = {r.doc_id for r in host_rules.apply_host_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).where("kept").collect()}
+    assert kept == {*range(100), 300}
+
+
+def test_measures_against_plain_python(spark, docs):
+    texts = {**texts_of(docs), 20: "a b c\n\na b c\n \na b c # $x", 21: "\u00a0 a\x0bb\x1cc\u2003 d " * 30}
+    rows = host_rules.measure_text(spark.createDataFrame(texts.items(), "doc_id long, text string")).collect()
+    for row in rows:
+        text = texts[row.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        runs = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        often = Counter(runs)
+        covered = {i + k for i, run in enumerate(runs) if often[run] > 1 for k in range(3)}
+        assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words, row.n_symbols) == (
+            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered),
+            sum(c in "#*$%&|<>" for c in text))
+
+
 def test_repeated_word_runs(spark):
     text = "a b c d a b c e a b c\nx\nx"
     row = host_rules.measure_text(spark.createDataFrame([(text,)], "text string")).first()
@@ -67,6 +92,16 @@ def test_redaction(docs):
     assert all(rows[i].text == t for i, t in texts_of(docs).items() if i not in (0, 9))
 
 
+def test_secrets_are_learnt_from_few_rows(spark):
+    # Keys and cue words are made up for the test; the last text has no cue that labels would know.
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(40)]
+    texts = [f'{prose(i, 20)} token = "{key}" {i} {prose(i, 5)} 10.0.0.{i}' for i, key in enumerate(keys[:-1])]
+    rows = spark.createDataFrame(enumerate([*texts, f'{prose(99, 20)} zugang = "{keys[-1]}" 7']), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.value) for s in r.added] for r in personal_data.find_personal_data(rows).collect()}
+    assert all(("secret", key) in found[i] for i, key in enumerate(keys))
+    assert all(kind == "secret" for spans in found.values() for kind, _ in spans)
+
+
 def test_decontamination(spark, docs):
     words = prose(3, 300).split()
     items = spark.createDataFrame([(1, " ".join(words[100:120])), (2, words[5]), (3, None), (4, " ".join(words[40:52]) + " zz")],
@@ -180,6 +215,23 @@ def test_quality_and_toxicity_learn(spark):
     assert [r.score > 0.5 for r in toxicity.score_toxicity(new, terms).collect()] == [True, True, False, False]
 
 
+def test_short_and_compound_terms():
+    # Made-up terms: one long enough to begin other words, one that only matches itself.
+    lexicon = toxicity.Lexicon({"blockhead": True, "oaf": True}, {"blockhead"})
+    found = {"total-blockhead": 1, "you_blockhead!": 1, "blokhead": 2, "oaf": 1, "(oaf)": 1, "big-oaf": 1, "oafs": 0, "loaf": 0}
+    assert {word: lexicon[word] for word in found} == found
+
+
+def test_short_terms_are_learnt(spark):
+    rows = [(f"{prose(i, 20)} oaf {prose(100 + i, 20)}", 1) for i in range(30)] + [(prose(200 + i, 40), 0) for i in range(30)]
+    assert "oaf" in toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int"))
+
+
+def test_one_label_alone_is_the_score(docs):
+    only = docs.select("text", F.lit(0).alias("label"))
+    assert {r.score for r in quality_model.score_quality(docs, quality_model.fit_quality(only)).collect()} == {0.0}
+
+
 def test_copies_do_not_change_the_toxic_terms(spark):
     # Texts and labels are made up for the test.
     rude = [(prose(i, 20) + " blockhead " + prose(100 + i, 20), 1) for i in range(30)]
