@@ -10,7 +10,7 @@ finishes it: no delivery is lost and none is applied twice. Rows whose Date is
 not a valid date go to a quarantine table, one folder per batch id.
 
 Season points are maintained as a change log: each batch logs, per club and
-season, the points of the rewritten months minus their points before, so a
+season, the points of its rows minus those of the rows they replace, so a
 corrected row retracts its old contribution. The running totals are the sum
 of the log.
 
@@ -41,8 +41,8 @@ def read_delivery_stream(spark: SparkSession, folder: str, feed: str,
 
 
 def season_points_change(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per club and season: played, points and rows of the rewritten months
-    minus the same figures before the rewrite."""
+    """Per club and season: played, points and rows of the staged rows minus the
+    same figures of the stored rows they replace."""
     def totals(df: DataFrame, sign: int) -> DataFrame:
         return df.groupBy("Club", "Season").agg(
             (F.count_if(played()) * sign).cast("bigint").alias("played"),

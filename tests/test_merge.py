@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchmart.operators.current import current_appearance_rows, current_match_rows
 from matchmart.operators.merge import CurrentTable
 from matchmart.sources.feeds import read_feed
-from tests.conftest import data_dir
+from tests.conftest import data_dir, feed_rows, utc
 
 
 def _batches(feed, years):
@@ -46,3 +46,19 @@ def test_restart_after_staging_finishes_the_batch(spark, scratch_dir):
     table.merge(*batches[1])
     table.merge(*batches[1])
     assert _same(table.read(), current_match_rows(feed))
+
+
+def test_a_merge_writes_only_the_groups_of_its_batch(spark, scratch_dir):
+    def delivery(days, year):
+        return feed_rows(spark, "player_apps", [
+            {"Club": "A", "LastName": "B", "Date": f"5/{day}/2019", "G": year, "Loaded": utc(year, 6, 1)} for day in days])
+
+    table = CurrentTable(spark, scratch_dir, "player_apps")
+    table.merge("1", delivery(range(1, 31), 2019))
+    table.merge("2", delivery([7], 2020))
+    # The other matches of that month stay as they were stored.
+    assert [r.Date for r in table.stored(["2"]).collect()] == ["5/7/2019"]
+    assert sorted(r.G for r in table.read().collect()) == [2019] * 29 + [2020]
+    # An older delivery that comes last changes nothing.
+    table.merge("3", delivery([7], 2018))
+    assert sorted(r.G for r in table.read().collect()) == [2019] * 29 + [2020]
