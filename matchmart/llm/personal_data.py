@@ -44,8 +44,6 @@ OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 FEATURES = ("length", "digits", "upper", "lower", "marks", "groups", "changes", "assigned", "quoted")
 #: Words that often introduce personal data or a secret.
 CUES = r"(?i)(?:mail|tel|phone|call|fax|card|iban|address|token|password|passwd|secret|key|login)\W{0,4}$"
-#: Documents whose candidates the trees are fitted on, at most about this many.
-FIT_DOCUMENTS = 20_000
 TREES = 12
 PRECISION = 0.98
 
@@ -115,31 +113,30 @@ def looks_personal(span: Column) -> Column:
 def fit_selector(docs: DataFrame, text: str = "text") -> Callable[[Column], Column]:
     """A function of a candidate span that tells whether to add it.
 
-    Boosted trees are fitted on the candidates of about ``FIT_DOCUMENTS``
-    documents, chosen by a hash of their text. A quarter of the candidates are
-    held out. Each kind has a threshold of its own: it lies below the lowest
-    score down to which ``PRECISION`` of these are personal data, midway to the
-    next one, as few candidates leave wide gaps. A kind with none held out, or
-    with nothing to learn from, adds no span.
+    Boosted trees are fitted on the candidates of all documents. Candidates that
+    look the same to the trees become one row that weighs as much as all of them.
+    A quarter of the candidates are held out. Each kind has a threshold of its own:
+    it lies below the lowest score down to which ``PRECISION`` of these are personal
+    data, midway to the next one, as few candidates leave wide gaps. A kind with none
+    held out, or with nothing to learn from, adds no span.
     """
-    share = min(1.0, FIT_DOCUMENTS / max(docs.count(), 1))
-    chosen = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share * 1_000_000).select(text)
-    candidates = propose(chosen, text).select(F.explode(F.concat("known", "candidates")).alias("span"))
+    candidates = propose(docs.select(text), text).select(F.explode(F.concat("known", "candidates")).alias("span"))
     rows = candidates.select(
         looks_personal(F.col("span")).cast("double").alias("label"),
         (F.pmod(F.xxhash64("span.value"), F.lit(4)) == 0).alias("held_out"), "span.kind",
         *(value.alias(name) for name, value in features(F.col("span")).items()))
-    rows = reuse(rows)
+    rows = reuse(rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("alike")))
     inputs = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     fitted = inputs.where(~F.col("held_out"))
     if fitted.select("label").distinct().count() < 2:
         return lambda span: F.lit(False)
-    model = GBTClassifier(maxIter=TREES, maxDepth=3, stepSize=0.3, seed=7).fit(fitted)
+    model = GBTClassifier(maxIter=TREES, maxDepth=3, stepSize=0.3, seed=7, weightCol="alike").fit(fitted)
 
     score = tree_score(model)
     graded = (inputs.where("held_out")
               .groupBy("kind", F.round(score(F.array(*FEATURES)), 2).alias("score"))
-              .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect())
+              .agg(F.sum(F.col("label") * F.col("alike")).alias("right"), F.sum("alike").alias("all"))
+              .orderBy(F.desc("score")).collect())
     limits = {kind: _threshold([row for row in graded if row["kind"] == kind]) for kind in {*FORMATS, *GENERATORS}}
 
     def select(span: Column) -> Column:

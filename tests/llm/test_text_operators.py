@@ -102,6 +102,16 @@ def test_secrets_are_learnt_from_few_rows(spark):
     assert all(kind == "secret" for spans in found.values() for kind, _ in spans)
 
 
+def test_secrets_are_learnt_wherever_they_are(spark):
+    # Keys made up for the test, in half of the texts by their hash, among many plain texts.
+    key = F.concat(F.lit("password: "), F.substring(F.upper(F.sha2(F.col("id").cast("string"), 256)), 1, 24))
+    secret = spark.range(400).select(key.alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) >= 500_000)
+    plain = spark.range(40_000).select(F.concat(F.lit("part abcdefghijk-"), F.col("id") % 10).alias("text"))
+    found = personal_data.find_personal_data(secret.union(plain)).where(F.size("added") > 0)
+    assert found.where(F.col("text").startswith("password")).count() > 100
+    assert found.where(F.col("text").startswith("part")).count() == 0
+
+
 def test_decontamination(spark, docs):
     words = prose(3, 300).split()
     items = spark.createDataFrame([(1, " ".join(words[100:120])), (2, words[5]), (3, None), (4, " ".join(words[40:52]) + " zz")],
