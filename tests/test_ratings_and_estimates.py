@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.names import fold_name
 from matchmart.operators.current import current_appearance_rows, current_match_rows
+from matchmart.plans import ratings
 from matchmart.plans.expected_goals import COMPARED_FROM, expected_goals_backfill, expected_goals_backfill_job
 from matchmart.plans.ratings import attack_defence_ratings
 from matchmart.plans.star import current_feed
@@ -17,7 +18,7 @@ from tests.conftest import data_dir, feed_rows, utc
 
 def _solved(games: list[tuple]) -> dict:
     """The plain way: (season, club, opponent, goals) rows, many turns, season by season."""
-    ratings = {}
+    solved = {}
     for season in {g[0] for g in games}:
         own = [g for g in games if g[0] == season]
         mean = sum(g[3] for g in own) / len(own)
@@ -30,8 +31,8 @@ def _solved(games: list[tuple]) -> dict:
                     goals[g[at]] += g[3]
                     faced[g[at]] += other[g[met]]
                 mine.update({c: (1 + goals[c]) / (1 + mean * faced[c]) for c in clubs})
-        ratings |= {(season, c): (attack[c], weakness[c], sum(g[1] == c for g in own)) for c in clubs}
-    return ratings
+        solved |= {(season, c): (attack[c], weakness[c], sum(g[1] == c for g in own)) for c in clubs}
+    return solved
 
 
 def _check(matches) -> None:
@@ -55,6 +56,14 @@ def test_ratings_solve_their_equations(spark):
     assert attack_defence_ratings(current_match_rows(feed_rows(spark, "match_feed", []))).count() == 0
 
 
+def test_ratings_settle_in_few_passes_over_the_games(spark, monkeypatch):
+    passes = []
+    rated = ratings._rated
+    monkeypatch.setattr(ratings, "_rated", lambda *args: passes.append(1) or rated(*args))
+    _check(current_feed(spark, data_dir("sf0.001"), "match_feed").where("Season = '2023/24'"))
+    assert 0 < len(passes) <= 30
+
+
 def test_ratings_of_a_whole_feed(spark):
     _check(current_feed(spark, data_dir("sf0.001"), "match_feed").where("Season >= '2019/20'"))
 
