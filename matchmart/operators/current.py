@@ -12,8 +12,8 @@ not a valid date are dropped. The latest ``Loaded`` of a key wins:
 
 Plans: the match reduction is a single aggregate, whose partial (map-side)
 step already drops repeats and superseded versions before the shuffle. The
-appearance reduction is one shuffle on the key; the window and the
-de-duplication that follows both reuse that partitioning.
+appearance reduction is one shuffle on the key and one sort, which puts the latest
+delivery first and repeats side by side, so no task holds its rows in a hash table.
 """
 
 from __future__ import annotations
@@ -62,13 +62,15 @@ def current_match_rows(matches: DataFrame) -> DataFrame:
 
 def current_appearance_rows(apps: DataFrame, feed: str) -> DataFrame:
     """Every row of each club match's latest delivery, exact repeats once."""
-    by_key = Window.partitionBy(*KEY)
+    rest = [c for c in apps.columns if c not in ("Club", "Loaded")]
+    ordered = Window.partitionBy(*KEY).orderBy(F.desc("Loaded"), *rest)
+    row = F.struct("Loaded", *rest)
     return (
         valid_rows(apps, feed)
-        .withColumn("_latest", F.max("Loaded").over(by_key))
-        .filter(F.col("Loaded") == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates()
+        .withColumn("_latest", F.first("Loaded").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_before", F.lag(row).over(ordered))
+        .filter((F.col("Loaded") == F.col("_latest")) & ~row.eqNullSafe(F.col("_before")))
+        .drop("_latest", "_before")
     )
 
 

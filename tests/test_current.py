@@ -61,6 +61,12 @@ def test_current_appearances_keep_whole_latest_delivery(spark):
     assert {r.Loaded for r in got} == {dt.datetime(2019, 8, 11)}
 
 
+def test_current_appearances_are_sorted_once_and_never_hashed(spark, capsys):
+    current_appearance_rows(feed_rows(spark, "player_apps", P), "player_apps").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
 def test_as_of_uses_only_deliveries_made_by_then(spark):
     feed = feed_rows(spark, "match_feed", M)
     early = current_rows_as_of(feed, utc(2019, 8, 31)).collect()
