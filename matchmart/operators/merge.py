@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from matchmart.operators.current import KEY, current_rows, valid_rows
 from matchmart.operators.keys import join_null_safe
 from matchmart.schemas import SCHEMAS, columns
+from matchmart.session import reuse
 from matchmart.sources.tables import TableStore
 
 #: Where a group of rows is stored.
@@ -78,6 +79,7 @@ class GroupTable:
         merged = self._merged()
         if not merged:
             return self.spark.createDataFrame([], PLACES)
+        keys = reuse(keys.distinct())
         groups = self.spark.read.schema(PLACES).parquet(self.store.path("groups")).where(F.col("batch").isin(merged))
         return join_null_safe(self._kept(of_months(groups, keys), merged), keys, KEY, "left_semi")
 
