@@ -28,6 +28,7 @@ from matchmart.plans.star import current_feed, dim_goalkeeper, fact_goalkeeper,
 from matchmart.schemas import FEEDS, KEEPER_APPS, MATCH_FEED, PLAYER_APPS
 from matchmart.session import run_folder
 from matchmart.sources.feeds import read_feed
+from matchmart.sources.tables import write_cut
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -121,7 +122,7 @@ def route_quarantine(checked: DataFrame, target: str) -> dict[str, str]:
     in exactly one table. Returns the two table paths.
     """
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(target)
+    write_cut(checked.withColumn("outcome", outcome), target, "outcome")
     root = target.rstrip("/")
     return {"clean": f"{root}/outcome=clean", "quarantine": f"{root}/outcome=quarantine"}
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from matchmart.operators.quality import column_profile, key_check, rows_with_nulls
 from matchmart.plans.audits import check_unique_key, route_quarantine, with_reason
+from matchmart.sources.tables import WRITERS, write_cut
 from tests.conftest import feed_rows, utc
 
 
@@ -97,3 +98,10 @@ def test_late_delivery_boundary_uses_utc_calendar_days(spark):
         {"Club": "C", "LastName": "K", "Date": "junk", "Start": 1, "Loaded": utc(2020, 1, 2)}])
     joined = sorted((r.Club, r.LastName) for r in join_mixed_dates(matches, keepers).collect())
     assert joined == [("A", None), ("B", "K"), ("B", "K"), ("C", None)]
+
+
+def test_a_cut_table_takes_one_writer_a_value(spark, scratch_dir):
+    before = spark.conf.get(WRITERS)
+    write_cut(spark.range(10).selectExpr("id", "id % 3 as part"), scratch_dir, "part")
+    assert spark.read.parquet(scratch_dir).where("part = 1").count() == 3
+    assert spark.conf.get(WRITERS) == before
