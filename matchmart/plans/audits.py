@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.dates import days_late, parse_feed_date
@@ -239,14 +239,17 @@ def redelivery_audit(df: DataFrame, feed: str) -> DataFrame:
     """Per club: rows, distinct rows, club matches, club matches delivered
     more than once (two or more Loaded values) and rows without a valid date.
 
-    One pass: rows are counted per distinct row (the only wide shuffle),
-    those counts are rolled up per club and date, then per club.
+    One wide shuffle and one sort put repeated rows and equal deliveries of a club
+    match side by side, so each row is only compared with the one before it.
     """
-    per_row = with_match_date(df, feed).groupBy(*df.columns, "MatchDate").agg(
-        F.count(F.lit(1)).alias("_copies"))
-    per_key = per_row.groupBy("Club", "MatchDate").agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
-        F.count_distinct("Loaded").alias("_loads"))
+    rest = [c for c in df.columns if c not in ("Club", "Loaded")]
+    ordered = Window.partitionBy(*KEY).orderBy("Loaded", *rest)
+    row = F.struct("Loaded", *rest)
+    marked = with_match_date(df, feed).withColumn("_before", F.lag(row).over(ordered)).select(
+        *KEY, (~row.eqNullSafe(F.col("_before"))).alias("_new"),
+        (F.col("Loaded").isNotNull() & ~F.col("Loaded").eqNullSafe(F.col("_before.Loaded"))).alias("_sent"))
+    per_key = marked.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if("_new").alias("_distinct"), F.count_if("_sent").alias("_loads"))
     dated = F.col("MatchDate").isNotNull()
     return per_key.groupBy("Club").agg(
         F.sum("_rows").cast("bigint").alias("rows"),

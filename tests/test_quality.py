@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from matchmart.operators.quality import column_profile, key_check, rows_with_nulls
-from matchmart.plans.audits import check_unique_key, route_quarantine, with_reason
+from matchmart.plans.audits import check_unique_key, redelivery_audit, route_quarantine, with_reason
 from matchmart.sources.tables import WRITERS, write_cut
 from tests.conftest import feed_rows, utc
 
@@ -105,3 +105,13 @@ def test_a_cut_table_takes_one_writer_a_value(spark, scratch_dir):
     write_cut(spark.range(10).selectExpr("id", "id % 3 as part"), scratch_dir, "part")
     assert spark.read.parquet(scratch_dir).where("part = 1").count() == 3
     assert spark.conf.get(WRITERS) == before
+
+
+def test_redeliveries_are_counted_after_one_shuffle_of_rows(spark, capsys):
+    first = {"Club": "A", "LastName": "Varenko", "Date": "8/10/2019", "Start": 1, "Loaded": utc(2019, 8, 11)}
+    rows = [first, first, dict(first, Loaded=utc(2019, 9, 1)), dict(first, Date="soon"), dict(first, Date="8/17/2019")]
+    audit = redelivery_audit(feed_rows(spark, "player_apps", rows), "player_apps")
+    assert [tuple(r) for r in audit.collect()] == [("player_apps", "A", 5, 4, 2, 1, 1)]
+    capsys.readouterr()
+    redelivery_audit(feed_rows(spark, "player_apps", rows), "player_apps").explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
