@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.names import full_name, name_key
 from matchmart.functions.results import played, points
-from matchmart.operators.current import KEY, valid_rows
+from matchmart.operators.current import KEY, current_appearance_rows, valid_rows
 from matchmart.plans.star import current_feed
 from matchmart.schemas import MATCH_FEED, PLAYER_APPS
 from matchmart.session import reuse
@@ -16,6 +16,9 @@ from matchmart.sources.feeds import read_feed
 
 GAME = ["Club", "MatchDate", "Season", "Opponent", "HoAw", "TeamScore", "OpponentScore", "Stadium", "Attendance", "Referee"]
 
+#: Years of a club's matches whose partnerships are counted together first.
+PERIOD = 5
+
 
 def club_names(matches: DataFrame) -> DataFrame:
     """(name_key, name): the folded names that mean exactly one Club text."""
@@ -48,7 +51,8 @@ def starting_partnerships(current_players: DataFrame, current_matches: DataFrame
     """How each club fared when two names started together.
 
     A club match's starters are gathered in one array, and its pairs are made
-    inside that row, so no appearance is joined with another.
+    inside that row, so no appearance is joined with another. A club's matches of a
+    few years meet before that: its pairs recur there, and are summed up on the spot.
     """
     starters = (current_players.where(F.col("Start") == 1).groupBy(*KEY)
                 .agg(F.array_sort(F.collect_set(full_name())).alias("names")))
@@ -59,7 +63,8 @@ def starting_partnerships(current_players: DataFrame, current_matches: DataFrame
         return F.coalesce(F.sum(F.when(F.col("_played"), value if isinstance(value, Column) else F.col(value))), F.lit(0))
 
     scores = current_matches.select(*KEY, "TeamScore", "OpponentScore", points().alias("_points"), played().alias("_played"))
-    return (starters.join(scores, KEY, "left").select("*", F.explode(pairs).alias("_pair"))
+    return (starters.join(scores, KEY, "left").repartition("Club", F.floor(F.year("MatchDate") / PERIOD))
+            .select("*", F.explode(pairs).alias("_pair"))
             .groupBy("Club", "_pair.name_a", "_pair.name_b")
             .agg(F.count(F.lit(1)).alias("together"), F.count_if("_played").alias("played"),
                  over_played("_points").alias("points"), over_played("TeamScore").alias("goals_for"),
@@ -94,7 +99,9 @@ def complete_match_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def starting_partnerships_job(spark: SparkSession, folder: str) -> DataFrame:
-    return starting_partnerships(current_feed(spark, folder, PLAYER_APPS), current_feed(spark, folder, MATCH_FEED))
+    # A name counts once per match, so repeated rows need no other columns to be told apart.
+    starts = read_feed(spark, folder, PLAYER_APPS).select("Club", "LastName", "FirstName", "Date", "Start", "Loaded")
+    return starting_partnerships(current_appearance_rows(starts, PLAYER_APPS), current_feed(spark, folder, MATCH_FEED))
 
 
 def correction_impact_job(spark: SparkSession, folder: str) -> DataFrame:

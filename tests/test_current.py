@@ -7,7 +7,8 @@ import datetime as dt
 
 from matchmart.operators.current import current_appearance_rows, current_match_rows
 from matchmart.plans.current_state import current_rows_as_of, match_row_history
-from tests.conftest import feed_rows, utc
+from matchmart.plans.games import starting_partnerships_job
+from tests.conftest import data_dir, feed_rows, utc
 
 M = [
     {"Club": "A", "Season": "2019/20", "Date": "2019-8-10", "TeamScore": 1, "OpponentScore": 0,
@@ -67,6 +68,16 @@ def test_current_appearances_are_sorted_once_and_never_hashed(spark, capsys):
     assert plan.count("Exchange") == plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_partnerships_move_only_names(spark, capsys):
+    assert "Touches" not in _plan(starting_partnerships_job(spark, data_dir("sf0.001")), capsys)
+
+
 def test_as_of_uses_only_deliveries_made_by_then(spark):
     feed = feed_rows(spark, "match_feed", M)
     early = current_rows_as_of(feed, utc(2019, 8, 31)).collect()
