@@ -19,6 +19,7 @@ delivery first and repeats side by side, so no task holds its rows in a hash tab
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,20 +61,34 @@ def current_match_rows(matches: DataFrame) -> DataFrame:
     )
 
 
-def current_appearance_rows(apps: DataFrame, feed: str) -> DataFrame:
-    """Every row of each club match's latest delivery, exact repeats once."""
+def current_appearance_rows(apps: DataFrame, feed: str, keep: Sequence[str] | None = None) -> DataFrame:
+    """Every row of each club match's latest delivery, exact repeats once.
+
+    With ``keep``, the rows come with the key, Loaded and these columns alone. All
+    others are replaced before the shuffle by a 64-bit digest, which tells apart rows
+    that are equal in what is kept.
+    """
     rest = [c for c in apps.columns if c not in ("Club", "Loaded")]
+    rows = valid_rows(apps, feed)
+    if keep is not None:
+        rows = rows.select(*KEY, "Loaded", *keep, _digest(rest).alias("_digest"))
+        rest = ["_digest", *keep]
     ordered = Window.partitionBy(*KEY).orderBy(F.desc("Loaded"), *rest)
     row = F.struct("Loaded", *rest)
     return (
-        valid_rows(apps, feed)
+        rows
         .withColumn("_latest", F.first("Loaded").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_before", F.lag(row).over(ordered))
         .filter((F.col("Loaded") == F.col("_latest")) & ~row.eqNullSafe(F.col("_before")))
-        .drop("_latest", "_before")
+        .drop("_latest", "_before", "_digest")
     )
 
 
+def _digest(names: Sequence[str]) -> Column:
+    """A digest of some columns. Nulls leave a hash as it is, so it is told where they stand."""
+    return F.xxhash64(*names, *[F.col(c).isNull() for c in names])
+
+
 def current_rows(df: DataFrame, feed: str) -> DataFrame:
     if feed == MATCH_FEED:
         return current_match_rows(df)

@@ -29,10 +29,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.names import full_name, name_key
+from matchmart.operators.current import current_appearance_rows
 from matchmart.operators.keys import join_null_safe
 from matchmart.plans.star import current_feed
 from matchmart.schemas import KEEPER_APPS, PLAYER_APPS
 from matchmart.session import reuse
+from matchmart.sources.feeds import read_feed
 
 #: Days, and matches of the club, that a name has to miss to have left it. Days
 #: alone would end a stint wherever the feed holds few matches of a club.
@@ -42,13 +44,19 @@ MOVE_YEARS = 3
 NAME = ["name_key", "Line"]
 
 
+def with_names(apps: DataFrame) -> DataFrame:
+    """Appearances with ``fullname`` and its folded form."""
+    return apps.withColumn("fullname", full_name()).withColumn("name_key", name_key("fullname"))
+
+
 def named_appearances(current_apps: DataFrame) -> DataFrame:
     """Appearances with their folded name, and with ``place`` to tell apart
-    namesakes in one match. Current rows are already partitioned by match."""
-    rows = current_apps.select("Club", "MatchDate", F.coalesce("Line", F.lit("")).alias("Line"),
-                               full_name().alias("fullname"))
+    namesakes in one match. Rows that got their names before they were reduced to
+    current ones are still partitioned by match."""
+    named = current_apps if "name_key" in current_apps.columns else with_names(current_apps)
     namesakes = Window.partitionBy("Club", "MatchDate", *NAME).orderBy("fullname")
-    return rows.withColumn("name_key", name_key("fullname")).withColumn("place", F.row_number().over(namesakes))
+    return (named.select("Club", "MatchDate", F.coalesce("Line", F.lit("")).alias("Line"), "fullname", "name_key")
+            .withColumn("place", F.row_number().over(namesakes)))
 
 
 def player_stints(appearances: DataFrame) -> DataFrame:
@@ -112,7 +120,10 @@ def player_identity_resolution(current_players: DataFrame, current_keepers: Data
 
 
 def player_identity_resolution_job(spark: SparkSession, folder: str) -> DataFrame:
-    return player_identity_resolution(current_feed(spark, folder, PLAYER_APPS), current_feed(spark, folder, KEEPER_APPS))
+    def current(feed: str, *keep: str) -> DataFrame:
+        return current_appearance_rows(with_names(read_feed(spark, folder, feed)), feed, ["fullname", "name_key", *keep])
+
+    return player_identity_resolution(current(PLAYER_APPS, "Line"), current(KEEPER_APPS))
 
 
 # ------------------------------------------------------------------- roles

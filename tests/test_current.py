@@ -8,6 +8,7 @@ import datetime as dt
 from matchmart.operators.current import current_appearance_rows, current_match_rows
 from matchmart.plans.current_state import current_rows_as_of, match_row_history
 from matchmart.plans.games import starting_partnerships_job
+from matchmart.plans.people import named_appearances, with_names
 from tests.conftest import data_dir, feed_rows, utc
 
 M = [
@@ -68,6 +69,15 @@ def test_current_appearances_are_sorted_once_and_never_hashed(spark, capsys):
     assert plan.count("Exchange") == plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
+def test_kept_columns_come_with_the_same_rows(spark):
+    # Rows that differ only in where a null stands, and an exact repeat.
+    more = [dict(P[0], G=None, A=1), dict(P[0], G=1, A=None), dict(P[0], G=1, A=None)]
+    feed = feed_rows(spark, "player_apps", P + more)
+    whole = current_appearance_rows(feed, "player_apps").select("Club", "MatchDate", "Loaded", "LastName", "Start")
+    kept = current_appearance_rows(feed, "player_apps", ["LastName", "Start"])
+    assert kept.columns == whole.columns and sorted(kept.collect()) == sorted(whole.collect()) and kept.count() == 3
+
+
 def _plan(df, capsys) -> str:
     capsys.readouterr()
     df.explain()
@@ -78,6 +88,11 @@ def test_partnerships_move_only_names(spark, capsys):
     assert "Touches" not in _plan(starting_partnerships_job(spark, data_dir("sf0.001")), capsys)
 
 
+def test_named_appearances_are_shuffled_once(spark, capsys):
+    named = current_appearance_rows(with_names(feed_rows(spark, "player_apps", P)), "player_apps", ["fullname", "name_key", "Line"])
+    assert _plan(named_appearances(named), capsys).count("Exchange") == 1
+
+
 def test_as_of_uses_only_deliveries_made_by_then(spark):
     feed = feed_rows(spark, "match_feed", M)
     early = current_rows_as_of(feed, utc(2019, 8, 31)).collect()
