@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from matchmart.operators.current import current_appearance_rows, current_match_rows
+from matchmart.plans.careers import person_career_facts_job
 from matchmart.plans.current_state import current_rows_as_of, match_row_history
 from matchmart.plans.games import starting_partnerships_job
 from matchmart.plans.people import named_appearances, with_names
@@ -88,6 +89,11 @@ def test_partnerships_move_only_names(spark, capsys):
     assert "Touches" not in _plan(starting_partnerships_job(spark, data_dir("sf0.001")), capsys)
 
 
+def test_career_facts_stay_by_match_until_put_in_order(spark, capsys):
+    plan = _plan(person_career_facts_job(spark, data_dir("sf0.001")), capsys)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_named_appearances_are_shuffled_once(spark, capsys):
     named = current_appearance_rows(with_names(feed_rows(spark, "player_apps", P)), "player_apps", ["fullname", "name_key", "Line"])
     assert _plan(named_appearances(named), capsys).count("Exchange") == 1
