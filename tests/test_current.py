@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from matchmart.operators.current import current_appearance_rows, current_match_rows
-from matchmart.plans.careers import person_career_facts_job
+from matchmart.plans.careers import person_career_facts_job, transfer_effects_job
 from matchmart.plans.current_state import current_rows_as_of, match_row_history
 from matchmart.plans.games import starting_partnerships_job
 from matchmart.plans.people import named_appearances, with_names
@@ -94,6 +94,12 @@ def test_career_facts_stay_by_match_until_put_in_order(spark, capsys):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_transfer_effects_move_only_their_measures(spark, capsys):
+    plan = _plan(transfer_effects_job(spark, data_dir("sf0.001")), capsys)
+    moved = [line for line in plan.splitlines() if "Sort [" in line or "Window [" in line]
+    assert moved and not any("Touches" in line for line in moved)
+
+
 def test_named_appearances_are_shuffled_once(spark, capsys):
     named = current_appearance_rows(with_names(feed_rows(spark, "player_apps", P)), "player_apps", ["fullname", "name_key", "Line"])
     assert _plan(named_appearances(named), capsys).count("Exchange") == 1
